@@ -3,6 +3,7 @@
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def _plain(x: float) -> str:
@@ -12,7 +13,7 @@ def _plain(x: float) -> str:
     return "0" if text in ("-0", "") else text
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _wkt(lon: pd.Series, lat: pd.Series) -> pd.Series:
     out = [None if (pd.isna(a) or pd.isna(b)) else f"POINT ({_plain(a)} {_plain(b)})"
            for a, b in zip(lon.tolist(), lat.tolist())]

@@ -175,14 +175,16 @@ def lead_time_change(issues: DataFrame, revisions: DataFrame) -> DataFrame:
                  F.avg(F.abs(F.col("value") - F.col("last_value")).cast("double")).alias("mean_abs_change")))
 
 
-def approx_distinct_points_per_run(cells: DataFrame, exact_below: int = 1000, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_points_per_run(cells: DataFrame, exact_below: int = 1000, lg_k: int = 14) -> DataFrame:
     """Estimated distinct exact pairs per accepted run, exact for small runs.
 
-    HyperLogLog++ gives the estimate; runs estimated under ``exact_below``
-    are recounted exactly, which touches only their (few) distinct pairs.
+    A DataSketches HLL sketch (2^14 buckets, under 1% relative error) gives
+    the estimate; runs estimated under ``exact_below`` are recounted
+    exactly, which touches only their few distinct pairs.
     """
-    pair = F.struct("lon", "lat")
-    est = cells.groupBy("run").agg(F.approx_count_distinct(pair, rsd).alias("approx_points"))
+    # A 64-bit hash of the exact pair feeds the sketch; collisions are negligible next to its error.
+    pair = F.xxhash64("lon", "lat")
+    est = cells.groupBy("run").agg(F.hll_sketch_estimate(F.hll_sketch_agg(pair, lg_k)).alias("approx_points"))
     small = est.filter(F.col("approx_points") < exact_below).select("run")
     exact = (cells.join(small, "run", "left_semi").groupBy("run", "lon", "lat").agg(F.lit(1).alias("_one"))
              .groupBy("run").agg(F.count(F.lit(1)).alias("_exact")))
