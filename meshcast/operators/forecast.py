@@ -58,9 +58,9 @@ def first_arrivals(cells: DataFrame) -> DataFrame:
 
 def with_first_file(df: DataFrame, files: DataFrame, ord_col: str) -> DataFrame:
     """Add first_run and first_file: the accepted file whose apply_ord is ``ord_col``."""
-    names = files.select(F.col("apply_ord").alias("_ord"), F.col("run").alias("first_run"),
+    names = files.select(F.col("apply_ord").alias("_first_ord"), F.col("run").alias("first_run"),
                          F.col("file_name").alias("first_file"))
-    return df.join(names, df[ord_col] == names["_ord"], "left").drop("_ord")
+    return df.join(names, df[ord_col] == names["_first_ord"], "left").drop("_first_ord")
 
 
 def number_points(cells: DataFrame, start: int = 1) -> DataFrame:
