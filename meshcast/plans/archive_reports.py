@@ -116,3 +116,15 @@ def approx_key_profile(spark: SparkSession, data_dir: str, lg_k: int = 16) -> Da
     key = F.concat_ws("|", "at_date", F.col("point_id").cast("string"))
     sketch = F.hll_sketch_agg(key, lg_k)
     return records.agg(F.count(F.lit(1)).alias("n_rows"), F.hll_sketch_estimate(sketch).alias("approx_keys"))
+
+
+def near_duplicate_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored coordinate pairs within 1e-5 degrees of each other in both lon and lat."""
+    from meshcast.operators.proximity import near_pairs
+    return near_pairs(read_table(spark, data_dir, "archive_points"))
+
+
+def cluster_near_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored coordinates grouped into chains of near-equal pairs, with one canonical pair each."""
+    from meshcast.operators.proximity import clusters
+    return clusters(read_table(spark, data_dir, "archive_points"))
