@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import functions as F
 
 from meshcast.operators import forecast, landing as lops
 from meshcast.sources.tables import landing_files
@@ -22,3 +23,16 @@ def latest_forecast_per_point_day(spark: SparkSession, data_dir: str) -> DataFra
     """The latest minimum and maximum per point and day from all accepted runs."""
     _, _, cells, points = load_state(spark, data_dir)
     return forecast.latest_state(cells, points)
+
+
+def ingest_arrival_order_literal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state a loader reaches that lets each file overwrite its measure unconditionally in listing order.
+
+    Files are listed by path (runs in order, then names), so the last file
+    listed wins whatever its issue; compare with the issue-ordered state to
+    see where late files change the answer.
+    """
+    landing = landing_files(spark, data_dir)
+    files = lops.accepted_files(landing).withColumn("issue_ord", F.col("apply_ord"))
+    cells = lops.cells(landing, files)
+    return forecast.latest_state(cells, forecast.number_points(cells))
