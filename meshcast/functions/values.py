@@ -14,5 +14,5 @@ def measure_value(text: Column) -> Column:
     'NaN' and numbers outside the 32-bit range are not.  The regex gate comes
     first because a plain cast would trim spaces and accept other forms.
     """
-    digits = F.regexp_replace(text, r"[.]0+$", "")
-    return F.when(text.rlike(WHOLE_NUMBER_TEXT), digits.try_cast("int"))
+    # Once the pattern holds, the integer part is the text before any '.'.
+    return F.when(text.rlike(WHOLE_NUMBER_TEXT), F.substring_index(text, ".", 1).try_cast("int"))

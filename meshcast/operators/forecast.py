@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meshcast.operators.numbering import dense_number
+from meshcast.session import freeze
 
 # Measure columns and the elements that feed them.
 MEASURES = ("min_temp", "max_temp")
@@ -31,9 +32,9 @@ def _stamp_text(basetime_num, validtime_num):
 def route_measures(cells: DataFrame, measures=MEASURES) -> DataFrame:
     """Pivot cells to one row per (valid_date, lon, lat) with each measure's winning value and stamp.
 
-    Columns: valid_date, lon, lat, then ``<m>``, ``<m>_stamp`` and
-    ``<m>_key`` for every measure ``m``.  A measure without cells has null
-    value, stamp and key.
+    Columns: valid_date, lon, lat, arrival_key (the first arrival among the
+    row's cells), then ``<m>``, ``<m>_stamp`` and ``<m>_key`` for every
+    measure ``m``.  A measure without cells has null value, stamp and key.
     """
     b = F.col("basetime").cast("long")
     v = F.col("validtime").cast("long")
@@ -42,8 +43,9 @@ def route_measures(cells: DataFrame, measures=MEASURES) -> DataFrame:
         key = F.when(F.col("measure") == F.lit(m), F.col("win_key"))
         aggs += [F.max(key).alias(f"{m}_key"), F.max_by("value", key).alias(m),
                  F.max_by(b, key).alias(f"_{m}_b"), F.max_by(v, key).alias(f"_{m}_v")]
+    aggs.append(F.min("arrival_key").alias("arrival_key"))
     routed = cells.groupBy("valid_date", "lon", "lat").agg(*aggs)
-    out = ["valid_date", "lon", "lat"]
+    out = ["valid_date", "lon", "lat", "arrival_key"]
     for m in measures:
         out += [F.col(m), F.when(F.col(f"{m}_key").isNotNull(),
                                  _stamp_text(F.col(f"_{m}_b"), F.col(f"_{m}_v"))).alias(f"{m}_stamp"),
@@ -78,8 +80,16 @@ def number_dates(files: DataFrame, start: int = 1) -> DataFrame:
     return dense_number(date_arrivals(files), ["apply_ord"], "date_id", start=start)
 
 
-def latest_state(cells: DataFrame, points: DataFrame, measures=MEASURES) -> DataFrame:
-    """valid_date, point_id, lon, lat and each measure's winning value."""
+def latest_state(cells: DataFrame, points: DataFrame | None = None, measures=MEASURES) -> DataFrame:
+    """valid_date, point_id, lon, lat and each measure's winning value.
+
+    Without ``points``, ids are numbered from the routed rows themselves:
+    the first arrival of a pair is the least first arrival over its days,
+    so the cells are aggregated once.
+    """
     routed = route_measures(cells, measures)
+    if points is None:
+        routed = freeze(routed)
+        points = dense_number(first_arrivals(routed), ["arrival_key"], "point_id")
     ids = points.select("lon", "lat", F.col("point_id").cast("int").alias("point_id"))
     return routed.join(ids, ["lon", "lat"]).select("valid_date", "point_id", "lon", "lat", *measures)

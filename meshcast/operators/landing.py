@@ -18,7 +18,8 @@ from meshcast.functions.names import (
     STRICT_NAME_PATTERN, file_name_of, is_counted_name, measure_of, name_part, run_of,
 )
 from meshcast.functions.values import measure_value
-from meshcast.operators.numbering import dense_number
+from meshcast.operators.joins import small_side
+from meshcast.operators.numbering import dense_numbers
 from meshcast.session import freeze
 
 # Rule names reported by validate().
@@ -70,7 +71,8 @@ def _feature_flags(landing: DataFrame) -> DataFrame:
     f = F.col("f")
     exploded = landing.select("file_path", F.explode("features").alias("f"))
     return (exploded.groupBy("file_path")
-            .agg(F.count_if(_bad_geometry(f)).alias("n_bad_geometry"),
+            .agg(F.count(F.lit(1)).alias("n_features"),
+                 F.count_if(_bad_geometry(f)).alias("n_bad_geometry"),
                  F.count_if(_bad_value(f)).alias("n_bad_value")))
 
 
@@ -91,12 +93,14 @@ def file_checks(landing: DataFrame) -> DataFrame:
         name_part(name, 1).alias("basetime"), name_part(name, 2).alias("validtime"),
         name_part(name, 3).alias("element"), measure_of(name_part(name, 3)).alias("measure"),
         date_key(name_part(name, 2)).alias("valid_date"), "landed_at",
-        F.size(_feature_list()).cast("long").alias("n_features"),
         (name.rlike(STRICT_NAME_PATTERN) & validtime_date.isNotNull()).alias("name_ok"),
         (F.coalesce(F.col("doc_type") == F.lit("FeatureCollection"), F.lit(False))
          & F.col("unparsed_body").isNull()).alias("body_ok"))
+    # Feature counts come from the same pass as the feature rules, so the
+    # feature arrays are read once; per-file columns above skip them.
     flags = _feature_flags(counted.select("file_path", "features"))
     checked = (per_file.join(flags, "file_path", "left")
+               .withColumn("n_features", F.coalesce("n_features", F.lit(0)).cast("long"))
                .withColumn("n_bad_geometry", F.coalesce("n_bad_geometry", F.lit(0)).cast("long"))
                .withColumn("n_bad_value", F.coalesce("n_bad_value", F.lit(0)).cast("long")))
     return checked.withColumn(
@@ -148,9 +152,13 @@ def accepted_files(landing: DataFrame, runs: DataFrame | None = None) -> DataFra
     checks = freeze(checks.drop("name_ok", "body_ok", "n_bad_geometry", "n_bad_value"))
     verdicts = run_verdicts(checks).filter("accepted").select("run")
     files = checks.join(verdicts, "run", "left_semi").drop("valid")
-    files = dense_number(files, ["run", "basetime", "validtime", "element"], "apply_ord", start=0)
-    files = dense_number(files, ["basetime", "validtime", "element", "run"], "issue_ord", start=0)
-    return freeze(files)
+    return freeze(number_files(files))
+
+
+def number_files(files: DataFrame) -> DataFrame:
+    """Add apply_ord and issue_ord (from 0) to valid files of accepted runs."""
+    return dense_numbers(files, {"apply_ord": ["run", "basetime", "validtime", "element"],
+                                 "issue_ord": ["basetime", "validtime", "element", "run"]}, start=0)
 
 
 def features(landing: DataFrame) -> DataFrame:
@@ -182,7 +190,9 @@ def cells(landing: DataFrame, files: DataFrame) -> DataFrame:
     """
     meta = files.select("file_path", "run", "file_name", "basetime", "validtime", "element", "measure",
                         "valid_date", "apply_ord", "issue_ord")
-    rows = landing.select("file_path", "features").join(meta, "file_path")
+    # One row per accepted file: broadcast when its count allows, so the
+    # feature arrays are never shuffled or shipped whole.
+    rows = landing.select("file_path", "features").join(small_side(meta), "file_path")
     exploded = rows.select(*[c for c in meta.columns],
                            F.posexplode("features").alias("feature_pos", "f"))
     pos = F.col("feature_pos").cast("long")

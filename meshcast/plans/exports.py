@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meshcast import schemas
-from meshcast.operators import archive as aops, forecast
-from meshcast.plans.forecast_state import load_state
+from meshcast.operators import archive as aops, forecast, landing as lops
 from meshcast.session import scratch_dir
 from meshcast.sources.geojson import read_feature_collections, write_feature_collections
 from meshcast.sources.records import read_records, write_records
-from meshcast.sources.tables import TABLES, read_table
+from meshcast.sources.tables import landing_files, read_table
 
 ARCHIVE_TABLES = ("archive_dates", "archive_points", "archive_temperature")
 
@@ -77,8 +76,8 @@ def compact_archive(spark: SparkSession, data_dir: str, dest: str | None = None)
 def export_daily_geojson(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The latest state as one FeatureCollection per day (one folder per valid_date); returns it read back."""
     out_dir = out_dir or scratch_dir(spark, "daily-geojson")
-    _, _, cells, points = load_state(spark, data_dir)
-    state = forecast.latest_state(cells, points)
+    landing = landing_files(spark, data_dir)
+    state = forecast.latest_state(lops.cells(landing, lops.accepted_files(landing)))
     write_feature_collections(state, out_dir, "valid_date", ["point_id", "min_temp", "max_temp"])
     props = T.StructType([T.StructField("point_id", T.IntegerType()), T.StructField("min_temp", T.IntegerType()),
                           T.StructField("max_temp", T.IntegerType())])

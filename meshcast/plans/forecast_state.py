@@ -21,8 +21,8 @@ def load_state(spark: SparkSession, data_dir: str):
 
 def latest_forecast_per_point_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest minimum and maximum per point and day from all accepted runs."""
-    _, _, cells, points = load_state(spark, data_dir)
-    return forecast.latest_state(cells, points)
+    landing = landing_files(spark, data_dir)
+    return forecast.latest_state(lops.cells(landing, lops.accepted_files(landing)))
 
 
 def ingest_arrival_order_literal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,5 +34,4 @@ def ingest_arrival_order_literal(spark: SparkSession, data_dir: str) -> DataFram
     """
     landing = landing_files(spark, data_dir)
     files = lops.accepted_files(landing).withColumn("issue_ord", F.col("apply_ord"))
-    cells = lops.cells(landing, files)
-    return forecast.latest_state(cells, forecast.number_points(cells))
+    return forecast.latest_state(lops.cells(landing, files))

@@ -93,14 +93,14 @@ def latest_issue_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of the latest state: coldest minimum, warmest maximum and missing values."""
-    _, _, cells, points = load_state(spark, data_dir)
-    return reports.daily_extremes(forecast.latest_state(cells, points))
+    landing = landing_files(spark, data_dir)
+    return reports.daily_extremes(forecast.latest_state(lops.cells(landing, lops.accepted_files(landing))))
 
 
 def min_above_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points and days of the latest state whose minimum exceeds the maximum."""
-    _, _, cells, points = load_state(spark, data_dir)
-    state = forecast.latest_state(cells, points)
+    landing = landing_files(spark, data_dir)
+    state = forecast.latest_state(lops.cells(landing, lops.accepted_files(landing)))
     return state.filter(F.col("min_temp") > F.col("max_temp"))
 
 
