@@ -108,12 +108,16 @@ def late_issue_files(files: DataFrame) -> DataFrame:
 
 
 def content_digest(features_col: str = "features"):
-    """SHA-256 of a file's ordered features: geometry type, coordinates and value text of each."""
+    """A 96-bit fingerprint of a file's ordered features: geometry type, coordinates and value text of each.
+
+    Two independent hashes of the whole ordered list, computed in the JVM
+    without building any text; a false match needs both to collide.
+    """
     content = F.transform(F.coalesce(F.col(features_col), F.array()),
                           lambda f: F.struct(f["geometry"]["type"].alias("t"),
                                              f["geometry"]["coordinates"].alias("c"),
                                              f["properties"]["value"].alias("v")))
-    return F.sha2(F.to_json(F.struct(content.alias("x"))), 256)
+    return F.concat_ws(":", F.xxhash64(content).cast("string"), F.hash(content).cast("string"))
 
 
 def redelivery_report(landing: DataFrame, files: DataFrame) -> DataFrame:

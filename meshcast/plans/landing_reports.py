@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from meshcast.operators import forecast, landing as lops, reports
 from meshcast.plans.forecast_state import load_state
-from meshcast.session import scratch_dir
+from meshcast.session import freeze, scratch_dir
 from meshcast.sources.tables import landing_files
 from meshcast.sources import quarantine as quarantine_sink
 
@@ -20,7 +20,7 @@ def scan_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_landing(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Every broken load rule of every landed file; rejected runs are written to a quarantine folder."""
-    found = lops.validate(landing_files(spark, data_dir))
+    found = freeze(lops.validate(landing_files(spark, data_dir)))
     quarantine_sink.write_rejected(found, quarantine_dir or scratch_dir(spark, "quarantine"))
     return found.select("run", "file_path", "file_name", "rule", "bad_features")
 
