@@ -90,6 +90,6 @@ def latest_state(cells: DataFrame, points: DataFrame | None = None, measures=MEA
     routed = route_measures(cells, measures)
     if points is None:
         routed = freeze(routed)
-        points = dense_number(first_arrivals(routed), ["arrival_key"], "point_id")
+        points = dense_number(first_arrivals(routed), ["arrival_key"], "point_id", frozen=True)
     ids = points.select("lon", "lat", F.col("point_id").cast("int").alias("point_id"))
     return routed.join(ids, ["lon", "lat"]).select("valid_date", "point_id", "lon", "lat", *measures)

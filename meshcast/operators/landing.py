@@ -152,13 +152,13 @@ def accepted_files(landing: DataFrame, runs: DataFrame | None = None) -> DataFra
     checks = freeze(checks.drop("name_ok", "body_ok", "n_bad_geometry", "n_bad_value"))
     verdicts = run_verdicts(checks).filter("accepted").select("run")
     files = checks.join(verdicts, "run", "left_semi").drop("valid")
-    return freeze(number_files(files))
+    return freeze(number_files(files, frozen=True))
 
 
-def number_files(files: DataFrame) -> DataFrame:
+def number_files(files: DataFrame, frozen: bool = False) -> DataFrame:
     """Add apply_ord and issue_ord (from 0) to valid files of accepted runs."""
     return dense_numbers(files, {"apply_ord": ["run", "basetime", "validtime", "element"],
-                                 "issue_ord": ["basetime", "validtime", "element", "run"]}, start=0)
+                                 "issue_ord": ["basetime", "validtime", "element", "run"]}, start=0, frozen=frozen)
 
 
 def features(landing: DataFrame) -> DataFrame:

@@ -73,15 +73,20 @@ def rank_within(df: DataFrame, groups: list[str], order: list, id_col: str) -> D
     return out.select(*[numbered[c] for c in df.columns], (F.col("_g") - F.col("_g0") + 1).alias(id_col))
 
 
-def dense_numbers(df: DataFrame, orders: dict, start: int = 0, small_rows: int = SMALL_ROWS) -> DataFrame:
+def dense_numbers(df: DataFrame, orders: dict, start: int = 0, small_rows: int = SMALL_ROWS,
+                  frozen: bool = False) -> DataFrame:
     """Several dense numberings of the same rows, one per ``{id_col: order}``, each a total order.
 
-    Small inputs get all numbers from ordered windows in one pass.
+    Small inputs get all numbers from ordered windows in one pass.  Pass
+    ``frozen`` when ``df`` is cheap to recompute (e.g. a filter of a
+    materialised table).
     """
-    df = freeze(df)
+    if not frozen:
+        df = freeze(df)
     if df.count() <= small_rows:
         return df.select("*", *[(F.lit(start) + F.row_number().over(Window.orderBy(*_cols(order))) - 1)
                                .cast("long").alias(name) for name, order in orders.items()])
     for name, order in orders.items():
-        df = dense_number(df, order, name, start=start, small_rows=small_rows)
+        df = dense_number(df, order, name, start=start, small_rows=small_rows, frozen=frozen)
+        frozen = False
     return df

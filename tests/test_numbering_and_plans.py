@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from meshcast.operators.numbering import dense_number, rank_within
+from meshcast.operators import forecast, landing as lops
 from meshcast.plans import forecast_state
+from meshcast.sources.tables import landing_files
 
 
 def test_range_path_equals_row_number(spark):
@@ -30,9 +32,20 @@ def test_rank_within_groups_with_a_hot_group(spark):
     assert all(ranked[("cold", i)] == i + 1 for i in range(10))
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_latest_state_plan_stays_in_the_jvm(spark):
-    df = forecast_state.latest_forecast_per_point_day(spark, data_dir("sf0.001"))
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert "HashAggregate" in plan
+    landing = landing_files(spark, data_dir("sf0.001"))
+    files = lops.accepted_files(landing)
+    routed = plan_of(forecast.route_measures(lops.cells(landing, files)))
+    # Winners come from a hash aggregate; the per-file table is the broadcast side, never the features.
+    assert "HashAggregate" in routed and "SortAggregate" not in routed
+    assert "BroadcastHashJoin" in routed and "BroadcastExchange" in routed
+    scan_under_broadcast = routed.split("BroadcastExchange", 1)[1].split("\n")[1]
+    assert "features" not in scan_under_broadcast
+    final = plan_of(forecast_state.latest_forecast_per_point_day(spark, data_dir("sf0.001")))
+    for plan in (routed, final):
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
