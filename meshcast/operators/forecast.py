@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meshcast.operators.joins import small_side
+from meshcast.operators.landing import POS_BITS
 from meshcast.operators.numbering import dense_number
 from meshcast.session import freeze
 
@@ -25,32 +27,37 @@ from meshcast.session import freeze
 MEASURES = ("min_temp", "max_temp")
 
 
-def _stamp_text(basetime_num, validtime_num):
-    return F.concat(F.lpad(basetime_num.cast("string"), 14, "0"), F.lpad(validtime_num.cast("string"), 14, "0"))
-
-
 def route_measures(cells: DataFrame, measures=MEASURES) -> DataFrame:
-    """Pivot cells to one row per (valid_date, lon, lat) with each measure's winning value and stamp.
+    """Pivot cells to one row per (valid_date, lon, lat) with each measure's winning value.
 
     Columns: valid_date, lon, lat, arrival_key (the first arrival among the
-    row's cells), then ``<m>``, ``<m>_stamp`` and ``<m>_key`` for every
-    measure ``m``.  A measure without cells has null value, stamp and key.
+    row's cells), then ``<m>`` and ``<m>_key`` (the winning cell's ordering
+    key) for every measure ``m``.  A measure without cells has null value
+    and key.  Two small aggregates per measure keep the hash map narrow.
     """
-    b = F.col("basetime").cast("long")
-    v = F.col("validtime").cast("long")
     aggs = []
     for m in measures:
         key = F.when(F.col("measure") == F.lit(m), F.col("win_key"))
-        aggs += [F.max(key).alias(f"{m}_key"), F.max_by("value", key).alias(m),
-                 F.max_by(b, key).alias(f"_{m}_b"), F.max_by(v, key).alias(f"_{m}_v")]
+        aggs += [F.max(key).alias(f"{m}_key"), F.max_by("value", key).alias(m)]
     aggs.append(F.min("arrival_key").alias("arrival_key"))
     routed = cells.groupBy("valid_date", "lon", "lat").agg(*aggs)
-    out = ["valid_date", "lon", "lat", "arrival_key"]
+    return routed.select("valid_date", "lon", "lat", "arrival_key",
+                         *[c for m in measures for c in (m, f"{m}_key")])
+
+
+def with_stamps(routed: DataFrame, files: DataFrame, measures=MEASURES) -> DataFrame:
+    """Add ``<m>_stamp`` (basetime followed by validtime of the winning file) from the winning key.
+
+    The high bits of a winning key are the file's issue_ord, so the stamp
+    comes from the per-file table, joined by a checked broadcast.
+    """
+    stamps = small_side(files.select("issue_ord", F.concat("basetime", "validtime").alias("_stamp")))
+    out = routed
     for m in measures:
-        out += [F.col(m), F.when(F.col(f"{m}_key").isNotNull(),
-                                 _stamp_text(F.col(f"_{m}_b"), F.col(f"_{m}_v"))).alias(f"{m}_stamp"),
-                F.col(f"{m}_key")]
-    return routed.select(*out)
+        s = stamps.select(F.col("issue_ord").alias(f"_{m}_ord"), F.col("_stamp").alias(f"{m}_stamp"))
+        out = (out.withColumn(f"_{m}_ord", F.shiftright(f"{m}_key", POS_BITS))
+               .join(s, f"_{m}_ord", "left").drop(f"_{m}_ord"))
+    return out
 
 
 def first_arrivals(cells: DataFrame) -> DataFrame:

@@ -38,8 +38,9 @@ def parse_measure_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per day and point with each measure's winning value and issue stamp."""
     landing = landing_files(spark, data_dir)
-    cells = lops.cells(landing, lops.accepted_files(landing))
-    return forecast.route_measures(cells).select(
+    files = lops.accepted_files(landing)
+    routed = forecast.with_stamps(forecast.route_measures(lops.cells(landing, files)), files)
+    return routed.select(
         "valid_date", "lon", "lat", "min_temp", "min_temp_stamp", "max_temp", "max_temp_stamp")
 
 

@@ -133,7 +133,8 @@ def test_validtime_date_has_no_time_zone(spark, workdir):
 def test_winner_keeps_stamp_of_null(spark):
     landing = landing_df(spark, hand_rows())
     files = lops.accepted_files(landing)
-    routed = {(r.valid_date, r.lon, r.lat): r for r in forecast.route_measures(lops.cells(landing, files)).collect()}
+    routed = forecast.with_stamps(forecast.route_measures(lops.cells(landing, files)), files)
+    routed = {(r.valid_date, r.lon, r.lat): r for r in routed.collect()}
     b = routed[("20240910",) + B]
     assert b.max_temp is None and b.max_temp_stamp == "2024090920000020240910000000"
     assert b.min_temp is None and b.min_temp_stamp is None
