@@ -11,6 +11,7 @@ from meshcast.functions.values import measure_value
 from meshcast.operators.forecast import with_first_file
 from meshcast.operators.landing import POS_BITS, features
 from meshcast.operators.numbering import dense_number, rank_within
+from meshcast.session import freeze
 
 
 def measure_values(landing: DataFrame) -> DataFrame:
@@ -54,14 +55,20 @@ def file_profile(files: DataFrame, cells: DataFrame) -> DataFrame:
         (F.coalesce("n_features", F.lit(0)) - F.coalesce("n_points", F.lit(0))).cast("long").alias("n_repeated"))
 
 
-def point_first_seen(files: DataFrame, cells: DataFrame, points: DataFrame) -> DataFrame:
-    """Per exact pair: its first-arrival id, the file that first brought it, and how many files carry it."""
-    n_files = (cells.groupBy("lon", "lat", "file_path").agg(F.lit(1).alias("_one"))
-               .groupBy("lon", "lat").agg(F.count(F.lit(1)).alias("n_files")))
-    located = with_first_file(points.withColumn("_ord", F.shiftright("arrival_key", POS_BITS)), files, "_ord")
-    out = located.join(n_files, ["lon", "lat"])
-    return out.select("lon", "lat", F.col("point_id").cast("int").alias("point_id"),
-                      F.col("first_run"), F.col("first_file").alias("first_file_name"), "n_files")
+def point_first_seen(files: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per exact pair: its first-arrival id, the file that first brought it, and how many files carry it.
+
+    One pass over the cells: per (pair, file) the first arrival, then per
+    pair the least of those and the number of files.
+    """
+    per_file = (cells.groupBy("lon", "lat", F.shiftright("arrival_key", POS_BITS).alias("_file"))
+                .agg(F.min("arrival_key").alias("arrival_key")))
+    per_pair = freeze(per_file.groupBy("lon", "lat").agg(F.min("arrival_key").alias("arrival_key"),
+                                                          F.count(F.lit(1)).alias("n_files")))
+    numbered = dense_number(per_pair, ["arrival_key"], "point_id", frozen=True)
+    located = with_first_file(numbered.withColumn("_ord", F.shiftright("arrival_key", POS_BITS)), files, "_ord")
+    return located.select("lon", "lat", F.col("point_id").cast("int").alias("point_id"),
+                          F.col("first_run"), F.col("first_file").alias("first_file_name"), "n_files")
 
 
 def rows_affected(files: DataFrame, dates: DataFrame, points: DataFrame) -> DataFrame:
@@ -208,3 +215,23 @@ def approx_latency_quantiles(latency: DataFrame, accuracy: int = 10_000) -> Data
 def number_runs(files: DataFrame) -> DataFrame:
     """Accepted runs numbered in run order (1, 2, ...)."""
     return dense_number(files.select("run").distinct(), ["run"], "run_no")
+
+
+def latest_issue_coverage(files: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per (valid_date, element): points any accepted issue delivered, points the newest issue delivered, and the gap.
+
+    The newest issue is the greatest basetime among accepted files of that
+    day and product; all its deliveries count.
+    """
+    newest = files.groupBy("valid_date", "element").agg(F.max("basetime").alias("latest_basetime"))
+    pts = cells.select("valid_date", "element", "basetime", "lon", "lat").join(newest, ["valid_date", "element"])
+    per_point = (pts.groupBy("valid_date", "element", "lon", "lat")
+                 .agg(F.max((F.col("basetime") == F.col("latest_basetime")).cast("int")).alias("_in_latest")))
+    counts = (per_point.groupBy("valid_date", "element")
+              .agg(F.count(F.lit(1)).alias("n_points_any"), F.sum("_in_latest").cast("long").alias("n_points_latest")))
+    out = newest.join(counts, ["valid_date", "element"], "left")
+    return out.select("valid_date", "element", "latest_basetime",
+                      F.coalesce("n_points_any", F.lit(0)).cast("long").alias("n_points_any"),
+                      F.coalesce("n_points_latest", F.lit(0)).cast("long").alias("n_points_latest"),
+                      (F.coalesce("n_points_any", F.lit(0)) - F.coalesce("n_points_latest", F.lit(0)))
+                      .cast("long").alias("n_missing"))

@@ -4,21 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import functions as F
 
 from meshcast.operators import forecast, landing as lops
 from meshcast.sources.tables import landing_files
 
 
-def load_state(spark: SparkSession, data_dir: str):
-    """(landing, accepted files, cells, numbered points) of the stored landing table."""
-    landing = landing_files(spark, data_dir)
-    files = lops.accepted_files(landing)
-    cells = lops.cells(landing, files)
-    points = forecast.number_points(cells)
-    return landing, files, cells, points
-
-
 def latest_forecast_per_point_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest minimum and maximum per point and day from all accepted runs."""
     landing = landing_files(spark, data_dir)

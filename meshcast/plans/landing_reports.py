@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshcast.operators import forecast, landing as lops, reports
-from meshcast.plans.forecast_state import load_state
 from meshcast.session import freeze, scratch_dir
 from meshcast.sources.tables import landing_files
 from meshcast.sources import quarantine as quarantine_sink
@@ -59,8 +58,9 @@ def file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exact coordinate pair: its id, the delivery that first brought it, and its file count."""
-    _, files, cells, points = load_state(spark, data_dir)
-    return reports.point_first_seen(files, cells, points)
+    landing = landing_files(spark, data_dir)
+    files = lops.accepted_files(landing)
+    return reports.point_first_seen(files, lops.cells(landing, files))
 
 
 def rows_affected(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,3 +129,10 @@ def approx_distinct_points_per_run(spark: SparkSession, data_dir: str) -> DataFr
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile delivery delay per product."""
     return reports.approx_latency_quantiles(reports.delivery_latency(lops.scan(landing_files(spark, data_dir))))
+
+
+def latest_issue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and product: points delivered by any issue versus by the newest issue, to spot thinning deliveries."""
+    landing = landing_files(spark, data_dir)
+    files = lops.accepted_files(landing)
+    return reports.latest_issue_coverage(files, lops.cells(landing, files))
