@@ -49,3 +49,15 @@ def test_validation_writes_quarantine(spark, workdir):
     found = validate_landing(spark, data, q)
     assert {(r.run, r.rule, r.bad_features) for r in found.collect()} == {("landing/run=r2", "bad_value", 1)}
     assert [r.run for r in spark.read.parquet(os.path.join(q, "rejected_runs")).collect()] == ["landing/run=r2"]
+
+
+def test_partition_profile_counts_rows_and_files(spark, workdir):
+    d, p, t = tables(spark)
+    cjob.consolidate(spark, d, p, t, workdir)
+    prof = {(r.year, r.month, r.day): r for r in cjob.partition_profile(spark, workdir).collect()}
+    assert {k: v.n_rows for k, v in prof.items()} == {(2024, 9, 9): 1, (2024, 9, 10): 4, (2024, 9, 11): 2}
+    assert (prof[(2024, 9, 10)].n_min_null, prof[(2024, 9, 10)].n_max_null, prof[(2024, 9, 11)].n_max_null) == (1, 2, 2)
+    for (y, m, dd), row in prof.items():
+        written = glob.glob(os.path.join(lake.temperature_path(workdir), f"year={y}", f"month={m}", f"day={dd}",
+                                         "*.parquet"))
+        assert row.n_files == len(written)
