@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meshcast.functions.dates import strict_date
 from meshcast.functions.geometry import point_wkt
 from meshcast.operators import archive as aops
 from meshcast.sources.tables import archive, read_table
@@ -56,7 +57,8 @@ def check_key_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_first_rows(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` deduplicated records by (date, point), date typed."""
     firsts = aops.pick_first_per_key(aops.dated(_records(spark, data_dir)))
-    typed = firsts.select(F.to_date("at_date", "yyyyMMdd").alias("at_date"), "point_id", "min_temp", "max_temp")
+    # A date text that is not a real day becomes null (and sorts last) instead of failing the query.
+    typed = firsts.select(strict_date(F.col("at_date")).alias("at_date"), "point_id", "min_temp", "max_temp")
     return typed.orderBy(F.asc_nulls_last("at_date"), F.asc_nulls_last("point_id")).limit(n)
 
 

@@ -97,3 +97,15 @@ def test_copies_one_at_a_time_equal_full_merge(spark, workdir):
         one = F.col("file_id") == copy_id
         job.add_copy(spark, step, d.filter(one), p.filter(one), t.filter(one))
     assert sorted(lake.read_temperature(spark, full).collect()) == sorted(lake.read_temperature(spark, step).collect())
+
+
+def test_impossible_date_text_is_left_out_and_reported(spark, workdir):
+    # A made-up copy row whose date text names no real day, and an orphan fact without a date.
+    d, p, t = tables(spark)
+    d = d.unionByName(spark.createDataFrame([(0, 9, "20240231")], d.schema))
+    t = t.unionByName(spark.createDataFrame([(0, 9, 1, 1, 2), (0, 77, 1, 3, 4)], t.schema))
+    checks = job.consolidate(spark, d, p, t, workdir)
+    assert checks == {"left_out": 2, "n_rows": 7, "n_keys": 7}
+    records = aops.denormalize(d, t)
+    firsts = aops.pick_first_per_key(aops.dated(records))
+    assert firsts.count() == 8
