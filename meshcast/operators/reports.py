@@ -212,11 +212,6 @@ def approx_latency_quantiles(latency: DataFrame, accuracy: int = 10_000) -> Data
                       F.col("_q")[1].cast("long").alias("p90"), F.col("_q")[2].cast("long").alias("p99"))
 
 
-def number_runs(files: DataFrame) -> DataFrame:
-    """Accepted runs numbered in run order (1, 2, ...)."""
-    return dense_number(files.select("run").distinct(), ["run"], "run_no")
-
-
 def latest_issue_coverage(files: DataFrame, cells: DataFrame) -> DataFrame:
     """Per (valid_date, element): points any accepted issue delivered, points the newest issue delivered, and the gap.
 

@@ -13,5 +13,5 @@ scan AS (
     CASE WHEN ok THEN regexp_extract(file_name, '^[0-9]{14}-[0-9]{14}-(.*)[.]geojson$', 1) END AS element,
     CASE WHEN ok THEN regexp_replace(regexp_extract(file_name, '^[0-9]{14}-[0-9]{14}-(.*)[.]geojson$', 1), '_point$', '') END AS measure,
     CASE WHEN ok THEN substr(file_name, 16, 8) END AS valid_date,
-    landed_at
+    timezone('UTC', landed_at) AS landed_at
   FROM m)

@@ -8,5 +8,5 @@ marked AS (
   SELECT fetched_at, s, CASE WHEN lag(s) OVER (ORDER BY fetched_at) IS NOT DISTINCT FROM s THEN 0 ELSE 1 END AS brk
   FROM sig),
 grouped AS (SELECT *, sum(brk) OVER (ORDER BY fetched_at) AS g FROM marked)
-SELECT min(fetched_at) AS start_at, max(fetched_at) AS end_at, count(*) AS fetches, CAST(max(len(s)) AS BIGINT) AS n_entries
+SELECT timezone('UTC', min(fetched_at)) AS start_at, timezone('UTC', max(fetched_at)) AS end_at, count(*) AS fetches, CAST(max(len(s)) AS BIGINT) AS n_entries
 FROM grouped GROUP BY g

@@ -7,6 +7,6 @@
   GROUP BY basetime, validtime, element)
 SELECT w.basetime, w.validtime, w.element, w.basetime || '-' || w.validtime || '-' || w.element || '.geojson' AS file_name,
   'https://forecast.example/wdist/' || w.basetime || '/none/' || w.validtime || '/surf/' || w.element || '/data.geojson?id=' || w.element AS url,
-  w.first_fetched_at
+  timezone('UTC', w.first_fetched_at) AS first_fetched_at
 FROM wanted w
 WHERE w.basetime || '-' || w.validtime || '-' || w.element || '.geojson' NOT IN (SELECT file_name FROM files)
