@@ -157,9 +157,15 @@ def daily_extremes(state: DataFrame) -> DataFrame:
 
 
 def issue_values(cells: DataFrame) -> DataFrame:
-    """The winning value per (valid_date, lon, lat, measure) and issue basetime."""
-    return (cells.groupBy("valid_date", "lon", "lat", "measure", "basetime")
-            .agg(F.max_by("value", "win_key").alias("value")))
+    """The winning value per (valid_date, lon, lat, measure) and issue basetime.
+
+    Accepted names carry a 14-digit basetime, so it groups as a number
+    (a narrower hash key) and prints back with its leading zeros.
+    """
+    grouped = (cells.groupBy("valid_date", "lon", "lat", "measure", F.col("basetime").cast("long").alias("_b"))
+               .agg(F.max_by("value", "win_key").alias("value")))
+    return grouped.select("valid_date", "lon", "lat", "measure",
+                          F.lpad(F.col("_b").cast("string"), 14, "0").alias("basetime"), "value")
 
 
 def forecast_revisions(issues: DataFrame) -> DataFrame:
