@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
     # Local mode runs executors inside the driver JVM.
     "spark.driver.memory": "16g",
+    # Let Spark delete the checkpoint files it wrote once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
