@@ -7,10 +7,10 @@ quality, toxic), ``pages`` (page_id, url, html) and ``conversations``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshcast.llm import byte_bpe
+from meshcast.llm import byte_bpe, personal_data, quality_rules
 from meshcast.sources.tables import read_table
 
 
@@ -23,3 +23,24 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(byte_bpe.packed("ids"), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(spark, F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def rule_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word statistics of every document and whether the quality rules keep it."""
+    judged = read_table(spark, data_dir, "documents").select("doc_id", quality_rules.assess("text").alias("rules"))
+    return judged.select("doc_id", "rules.*")
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts per kind, a digest of the base kinds' spans, and all spans."""
+    found = read_table(spark, data_dir, "documents").select("doc_id", personal_data.find("text").alias("found"))
+
+    def listed(column: str) -> Column:
+        parts = F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    found = found.withColumn("base", F.filter("found", lambda s: s["kind"].isin(*personal_data.BASE_KINDS)))
+    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"),
+                        listed("found").alias("spans"))
