@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshcast.llm import byte_bpe, personal_data, quality_rules
+from meshcast.llm import byte_bpe, near_duplicates, personal_data, quality_rules
+from meshcast.llm.storage import stored
 from meshcast.sources.tables import read_table
 
 
@@ -44,3 +45,12 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
               for kind in personal_data.BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"),
                         listed("found").alias("spans"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    rows = stored(read_table(spark, data_dir, "documents").select(
+        F.col("doc_id").alias("id"), near_duplicates.fingerprint("text").alias("fingerprint")), "fingerprints")
+    grouped = rows.join(near_duplicates.groups(rows), "fingerprint")
+    return grouped.select(F.col("id").alias("doc_id"),
+                          F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -1,0 +1,18 @@
+"""Intermediate tables in the shared checkpoint folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from meshcast.session import scratch_dir
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet and read back.
+
+    Later steps then neither repeat the work nor depend on executors that may
+    be lost, and see the same rows each time.
+    """
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
