@@ -27,8 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from meshcast.llm.components import connected
 from meshcast.llm.storage import stored
-from meshcast.operators.proximity import components
 
 BITS = 64
 SHINGLE_WORDS = 4
@@ -99,7 +99,15 @@ def groups(rows: DataFrame, radius: int = RADIUS) -> DataFrame:
     Returns (fingerprint, component_id), the least id that the group's rows hold.
     """
     least = rows.groupBy("fingerprint").agg(F.min("id").alias("id"))
-    labels = components(links(least.select("fingerprint"), radius)).withColumnRenamed("node", "fingerprint")
+    labels = connected(links(least.select("fingerprint"), radius)).withColumnRenamed("node", "fingerprint")
     linked = least.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
     smallest = linked.groupBy("label").agg(F.min("id").alias("component_id"))
     return linked.join(smallest, "label").select("fingerprint", "component_id")
+
+
+def without_near_duplicates(documents: DataFrame, text: str = "text", radius: int = RADIUS) -> DataFrame:
+    """The first row of each near-duplicate group, with all its columns."""
+    rows = stored(documents.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("document"),
+                                   fingerprint(text).alias("fingerprint")), "documents")
+    kept = groups(rows.select("id", "fingerprint"), radius).select(F.col("component_id").alias("id"))
+    return rows.join(kept, "id", "left_semi").select("document.*")
