@@ -21,6 +21,7 @@ import functools
 import os
 import re
 from array import array
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -28,14 +29,15 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+
+from meshcast.llm.words import WordMemory, slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Encoded chunks and neighbour tests kept per Python worker; full tables start anew.
-CACHED_CHUNKS = 1 << 19
-CACHED_PAIRS = 1 << 20
-CACHED_LENGTH = 40
+# Encoded words and neighbour tests kept per Python worker.
+KEPT_CHUNKS = 1 << 19
+KEPT_PIECES = 1 << 18
+KEPT_PAIRS = 1 << 19
 
 # A space before more white space or the end, which the pattern does not give to the next word.
 _LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
@@ -60,9 +62,9 @@ class ByteBpe:
         for rank, token in enumerate(self.tokens):
             if len(token) > 1:
                 self.parts[rank] = self._last_merge(rank, token)
-        self.pairs: dict[tuple[int, int], bool] = {}
-        self.words: dict[str, bytes] = {}
-        self.spaced: dict[str, bytes] = {}
+        self.pairs: dict[int, bool] = {}
+        self.pieces = WordMemory(self._pieces, KEPT_PIECES)
+        self.chunks = WordMemory(self._chunks, KEPT_CHUNKS)
 
     def _longest_prefix(self, token: bytes) -> int:
         """The longest other token that ``token`` starts with, or -1 for a single byte."""
@@ -98,12 +100,10 @@ class ByteBpe:
                 before, right = right + 1, self.parts[right][0]
 
     def neighbours(self, left: int, right: int) -> bool:
-        """Whether ``right`` can follow ``left`` in an encoding."""
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= CACHED_PAIRS:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self._apart(left, right, len(self.tokens))
+        """Whether ``right`` can follow ``left`` in an encoding; remembered in ``pairs``."""
+        if len(self.pairs) >= KEPT_PAIRS:
+            self.pairs.clear()
+        known = self.pairs[left << 32 | right] = self._apart(left, right, len(self.tokens))
         return known
 
     def encode_piece(self, piece: bytes) -> list[int]:
@@ -111,44 +111,38 @@ class ByteBpe:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
+        lengths, shorter, pairs = self.lengths, self.shorter, self.pairs
         longest = [0] * len(piece)
         for end, token in self.automaton.iter(piece.decode("latin-1")):
-            longest[end + 1 - self.lengths[token]] = token  # ends ascend, so the longest comes last
+            longest[end + 1 - lengths[token]] = token  # ends ascend, so the longest comes last
         dead = bytearray(len(piece) + 1)
         ids: list[int] = []
-        at, token = 0, longest[0]
+        at, token, last = 0, longest[0], -1
         while True:
-            end = at + self.lengths[token]
-            if not dead[end] and (not ids or self.neighbours(ids[-1], token)):
-                ids.append(token)
-                if end == len(piece):
-                    return ids
-                at, token = end, longest[end]
-            elif self.shorter[token] >= 0:
-                token = self.shorter[token]
-            else:
+            end = at + lengths[token]
+            if not dead[end]:
+                fits = last < 0 or pairs.get(last << 32 | token)
+                if fits is None:
+                    fits = self.neighbours(last, token)
+                if fits:
+                    ids.append(token)
+                    if end == len(piece):
+                        return ids
+                    at, token, last = end, longest[end], token
+                    continue
+            token = shorter[token]
+            if token < 0:
                 dead[at] = 1
                 token = ids.pop()
-                at -= self.lengths[token]
-
-    def _chunk(self, chunk: str) -> bytes:
-        pieces = self.pattern.findall(chunk)
-        if len(pieces) == 1:
-            return array("i", self.encode_piece(chunk.encode())).tobytes()
-        return b"".join(self._look_up(pieces, self.words, ""))
-
-    def _look_up(self, chunks: list[str], known: dict[str, bytes], lead: str) -> list[bytes]:
-        found = list(map(known.get, chunks))
-        if None in found:
-            for i, ids in enumerate(found):
-                if ids is None:
-                    chunk = chunks[i]
-                    ids = found[i] = known.get(chunk) or self._chunk(lead + chunk)
-                    if len(chunk) <= CACHED_LENGTH:
-                        if len(known) >= CACHED_CHUNKS:
-                            known.clear()
-                        known[chunk] = ids
-        return found
+                at -= lengths[token]
+                last = ids[-1] if ids else -1
+
+    def _pieces(self, pieces: list[str]) -> list[bytes]:
+        return [array("i", self.encode_piece(p.encode())).tobytes() for p in pieces]
+
+    def _chunks(self, chunks: list[str]) -> list[bytes]:
+        """Codes of words that a space leads, punctuation and line ends after them included."""
+        return [b"".join(self.pieces(self.pattern.findall(" " + c))) for c in chunks]
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian 32-bit integers.
@@ -157,9 +151,9 @@ class ByteBpe:
         so such spaces cut the text into chunks that repeat and are cached.
         """
         if _LOOSE_SPACE.search(text):
-            return b"".join(self._look_up(self.pattern.findall(text), self.words, ""))
+            return b"".join(self.pieces(self.pattern.findall(text)))
         first, *rest = text.split(" ")
-        return b"".join([*self._look_up([first], self.words, ""), *self._look_up(rest, self.spaced, " ")])
+        return b"".join([*self.pieces(self.pattern.findall(first)), *self.chunks(rest)])
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -171,12 +165,17 @@ def _codec(rank_file: bytes) -> ByteBpe:
     return ByteBpe(rank_file)
 
 
-def rank_file(name: str, folder: str | None = None) -> bytes:
-    """Content of a rank file in ``folder`` (default: the folder TOKENIZER_DIR names)."""
+def vocabulary_file(name: str, folder: str | None = None) -> bytes:
+    """Content of a vocabulary file in ``folder`` (default: the folder TOKENIZER_DIR names)."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
 
 
+def _lists(rows: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, rows)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4")))
+
+
 def encode(spark: SparkSession, text: Column, ranks: bytes) -> Column:
     """Token ids of each text: array<int>, without special tokens.
 
@@ -185,11 +184,10 @@ def encode(spark: SparkSession, text: Column, ranks: bytes) -> Column:
     shared = spark.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("array<int>")
-    def token_ids(texts: pa.Array) -> pa.Array:
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(shared.value)
-        rows = [codec.encode(t.as_py() or "") for t in texts]
-        ends = np.cumsum([0, *map(len, rows)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), "<i4")))
+        for texts in slices(batches):
+            yield _lists([codec.encode(t.as_py() or "") for t in texts])
 
     return token_ids(text)
 
@@ -199,15 +197,29 @@ def decode(spark: SparkSession, ids: Column, ranks: bytes) -> Column:
     shared = spark.sparkContext.broadcast(ranks)
 
     @F.arrow_udf("binary")
-    def token_bytes(rows: pa.Array) -> pa.Array:
+    def token_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(shared.value)
-        return pa.array([codec.decode(row.values.to_pylist() if row.is_valid else []) for row in rows], pa.binary())
+        for rows in slices(batches):
+            yield pa.array([codec.decode(r.values.to_numpy().tolist() if r.is_valid else []) for r in rows],
+                           pa.binary())
 
     return token_bytes(ids)
 
 
-@F.arrow_udf(BinaryType())
-def packed(ids: pa.Array) -> pa.Array:
-    """Token ids as little-endian unsigned 32-bit integers, the form of flat token files."""
-    return pa.array([row.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes() if row.is_valid else b""
-                     for row in ids], pa.binary())
+def round_trip(spark: SparkSession, text: Column, ranks: bytes) -> Column:
+    """struct<ids: binary, decoded: binary> of each text, to check an encoding in one pass.
+
+    ``ids`` are little-endian unsigned 32-bit integers, the form of flat token files.
+    """
+    shared = spark.sparkContext.broadcast(ranks)
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(shared.value)
+        for texts in slices(batches):
+            ids = [codec.encode(t.as_py() or "") for t in texts]
+            decoded = [codec.decode(np.frombuffer(i, "<i4").tolist()) for i in ids]
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())],
+                                             ["ids", "decoded"])
+
+    return both(text)

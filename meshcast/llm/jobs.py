@@ -10,20 +10,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshcast.llm import byte_bpe, near_duplicates, personal_data, quality_rules
+from meshcast.llm import byte_bpe, near_duplicates, packing, personal_data, quality_model, quality_rules
 from meshcast.llm.storage import stored
 from meshcast.sources.tables import read_table
 
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
+GOOD_SCORE = 0.7
+
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Byte-level BPE round trip of every document: token count, digest of the ids, digest of the decoded bytes."""
-    ranks = byte_bpe.rank_file("byte_bpe_50k.tiktoken")
-    encoded = read_table(spark, data_dir, "documents").select(
-        "doc_id", byte_bpe.encode(spark, F.col("text"), ranks).alias("ids"))
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.packed("ids"), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode(spark, F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    ranks = byte_bpe.vocabulary_file("byte_bpe_50k.tiktoken")
+    both = read_table(spark, data_dir, "documents").select(
+        "doc_id", byte_bpe.round_trip(spark, F.col("text"), ranks).alias("code")).select("doc_id", "code.*")
+    return both.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def rule_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +43,11 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         parts = F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(parts, ",")
 
-    found = found.withColumn("base", F.filter("found", lambda s: s["kind"].isin(*personal_data.BASE_KINDS)))
-    counts = [F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in personal_data.BASE_KINDS]
+    def of(*kinds: str) -> Column:
+        return F.filter("found", lambda s: s["kind"].isin(*kinds))
+
+    found = found.withColumn("base", of(*personal_data.BASE_KINDS))
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"),
                         listed("found").alias("spans"))
 
@@ -54,3 +59,38 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     grouped = rows.join(near_duplicates.groups(rows), "fingerprint")
     return grouped.select(F.col("id").alias("doc_id"),
                           F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def packed_pieces(documents: DataFrame) -> DataFrame:
+    """Documents as token sequences of full length: one row per piece with its place and a checksum of its ids."""
+    spark = documents.sparkSession
+    definition = byte_bpe.vocabulary_file(WORD_TOKENIZER)
+    ids = documents.select("doc_id", packing.token_ids(spark, F.col("text"), definition, END_ID).alias("ids"))
+    cut = ids.select("doc_id", F.posexplode(packing.pieces("ids")).alias("piece", "part"))
+    return packing.pack(cut.select(
+        "doc_id", "piece", (F.col("piece").cast("long") * packing.CAPACITY).alias("start"),
+        (F.octet_length("part") / 4).cast("long").alias("length"), F.crc32("part").alias("ids_crc32")))
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packing plan of all documents."""
+    return packed_pieces(read_table(spark, data_dir, "documents"))
+
+
+def held_out() -> Column:
+    """A quarter of all ids, whose labels no model sees."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def trained_quality(spark: SparkSession, data_dir: str) -> quality_model.AdditiveModel:
+    """The quality model learned from the labelled documents that are not held out."""
+    return quality_model.train(read_table(spark, data_dir, "documents"),
+                               read_table(spark, data_dir, "labels").filter(~held_out()))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, and whether it counts as good."""
+    model = trained_quality(spark, data_dir)
+    scored = read_table(spark, data_dir, "documents").select(
+        "doc_id", held_out().alias("held_out"), quality_model.score(spark, F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))

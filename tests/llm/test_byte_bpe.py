@@ -18,7 +18,7 @@ ODD = ["", " ", "  ", "a  b ", " 's it's  \n x\t y", "don't  <|endoftext|>", "="
 
 @pytest.fixture(scope="module")
 def ranks() -> bytes:
-    return byte_bpe.rank_file("byte_bpe_50k.tiktoken")
+    return byte_bpe.vocabulary_file("byte_bpe_50k.tiktoken")
 
 
 @pytest.fixture(scope="module")
@@ -46,5 +46,5 @@ def test_columns_keep_rows_and_treat_null_as_empty(spark, ranks, library):
     cat = library.encode_ordinary("the cat")
     assert got == [(0, "x", [], ""), (1, "x", cat, "the cat"), (1, "x", cat, "the cat"), (2, "", [], "")]
     assert df.limit(0).select(byte_bpe.encode(spark, F.col("text"), ranks)).count() == 0
-    packed = out.filter("doc_id = 1").select(byte_bpe.packed("tokens")).first()[0]
-    assert bytes(packed) == np.array(cat, "<u4").tobytes()
+    both = df.filter("doc_id = 1").select(byte_bpe.round_trip(spark, F.col("text"), ranks).alias("b")).first().b
+    assert (bytes(both.ids), bytes(both.decoded)) == (np.array(cat, "<u4").tobytes(), b"the cat")
