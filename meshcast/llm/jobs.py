@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshcast.llm import byte_bpe, near_duplicates, packing, personal_data, quality_model, quality_rules
+from meshcast.llm import byte_bpe, near_duplicates, packing, personal_data, quality_model, quality_rules, url_filter
 from meshcast.llm.storage import stored
 from meshcast.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 GOOD_SCORE = 0.7
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +95,10 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = read_table(spark, data_dir, "documents").select(
         "doc_id", held_out().alias("held_out"), quality_model.score(spark, F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def filter_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to allow by their urls, and the rule or words that decide."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    model = url_filter.trained(URL_RULES, url_filter.common_words(pages))
+    return pages.select("page_id", url_filter.judge(spark, F.col("url"), model).alias("j")).select("page_id", "j.*")
