@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional '-', digits, and optionally '.' followed by zeros: a whole number.
-WHOLE_NUMBER_TEXT = r"^-?[0-9]+([.]0+)?$"
+# \z is the very end; $ would also match before a final line break.
+WHOLE_NUMBER_TEXT = r"^-?[0-9]+([.]0+)?\z"
 
 
 def measure_value(text: Column) -> Column:

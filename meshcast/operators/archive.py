@@ -7,6 +7,8 @@ include ``file_id``.  Lower file_id wins when copies disagree.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,10 +94,9 @@ def _repeat_rows(df: DataFrame, keys: list[str], rule: str) -> DataFrame:
     return groups.groupBy("file_id").agg(F.sum("n").alias("violations")).withColumn("rule", F.lit(rule))
 
 
-def copy_ids(dates: DataFrame, points: DataFrame, temperature: DataFrame) -> DataFrame:
-    """Every file_id present in any archive table."""
-    return (dates.select("file_id").unionByName(points.select("file_id"))
-            .unionByName(temperature.select("file_id")).distinct())
+def copy_ids(*tables: DataFrame) -> DataFrame:
+    """Every file_id present in any of the given archive tables."""
+    return functools.reduce(DataFrame.unionByName, (t.select("file_id") for t in tables)).distinct()
 
 
 def check_constraints(dates: DataFrame, points: DataFrame, temperature: DataFrame) -> DataFrame:

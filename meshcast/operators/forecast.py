@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meshcast.operators.joins import small_side
 from meshcast.operators.landing import POS_BITS
 from meshcast.operators.numbering import dense_number
 from meshcast.session import freeze
@@ -49,9 +48,9 @@ def with_stamps(routed: DataFrame, files: DataFrame, measures=MEASURES) -> DataF
     """Add ``<m>_stamp`` (basetime followed by validtime of the winning file) from the winning key.
 
     The high bits of a winning key are the file's issue_ord, so the stamp
-    comes from the per-file table, joined by a checked broadcast.
+    comes from the per-file table.
     """
-    stamps = small_side(files.select("issue_ord", F.concat("basetime", "validtime").alias("_stamp")))
+    stamps = files.select("issue_ord", F.concat("basetime", "validtime").alias("_stamp"))
     out = routed
     for m in measures:
         s = stamps.select(F.col("issue_ord").alias(f"_{m}_ord"), F.col("_stamp").alias(f"{m}_stamp"))
@@ -72,21 +71,11 @@ def with_first_file(df: DataFrame, files: DataFrame, ord_col: str) -> DataFrame:
     return df.join(names, df[ord_col] == names["_first_ord"], "left").drop("_first_ord")
 
 
-def number_points(cells: DataFrame, start: int = 1) -> DataFrame:
-    """Exact coordinate pairs numbered by first arrival: lon, lat, arrival_key, point_id."""
-    return dense_number(first_arrivals(cells), ["arrival_key"], "point_id", start=start)
-
-
 def date_arrivals(files: DataFrame) -> DataFrame:
     """Per valid_date named by an accepted file: the apply_ord of its first file (files without features count)."""
     return files.groupBy("valid_date").agg(F.min("apply_ord").alias("apply_ord"))
 
 
-def number_dates(files: DataFrame, start: int = 1) -> DataFrame:
-    """Days numbered by first arrival: valid_date, apply_ord, date_id."""
-    return dense_number(date_arrivals(files), ["apply_ord"], "date_id", start=start)
-
-
 def latest_state(cells: DataFrame, points: DataFrame | None = None, measures=MEASURES) -> DataFrame:
     """valid_date, point_id, lon, lat and each measure's winning value.
 
@@ -97,6 +86,6 @@ def latest_state(cells: DataFrame, points: DataFrame | None = None, measures=MEA
     routed = route_measures(cells, measures)
     if points is None:
         routed = freeze(routed)
-        points = dense_number(first_arrivals(routed), ["arrival_key"], "point_id", frozen=True)
+        points = dense_number(first_arrivals(routed), ["arrival_key"], "point_id")
     ids = points.select("lon", "lat", F.col("point_id").cast("int").alias("point_id"))
     return routed.join(ids, ["lon", "lat"]).select("valid_date", "point_id", "lon", "lat", *measures)

@@ -18,12 +18,8 @@ from meshcast.functions.names import (
     STRICT_NAME_PATTERN, file_name_of, is_counted_name, measure_of, name_part, run_of,
 )
 from meshcast.functions.values import measure_value
-from meshcast.operators.joins import small_side
 from meshcast.operators.numbering import dense_numbers
-from meshcast.session import freeze
-
-# Rule names reported by validate().
-RULES = ("bad_name", "bad_body", "bad_geometry", "bad_value")
+from meshcast.session import freeze, stored
 
 
 def _feature_list() -> Column:
@@ -152,13 +148,13 @@ def accepted_files(landing: DataFrame, runs: DataFrame | None = None) -> DataFra
     checks = freeze(checks.drop("name_ok", "body_ok", "n_bad_geometry", "n_bad_value"))
     verdicts = run_verdicts(checks).filter("accepted").select("run")
     files = checks.join(verdicts, "run", "left_semi").drop("valid")
-    return freeze(number_files(files, frozen=True))
+    return number_files(files)
 
 
-def number_files(files: DataFrame, frozen: bool = False) -> DataFrame:
-    """Add apply_ord and issue_ord (from 0) to valid files of accepted runs."""
-    return dense_numbers(files, {"apply_ord": ["run", "basetime", "validtime", "element"],
-                                 "issue_ord": ["basetime", "validtime", "element", "run"]}, start=0, frozen=frozen)
+def number_files(files: DataFrame) -> DataFrame:
+    """Valid files of accepted runs with apply_ord and issue_ord (from 0), as a written table."""
+    return stored(dense_numbers(files, {"apply_ord": ["run", "basetime", "validtime", "element"],
+                                 "issue_ord": ["basetime", "validtime", "element", "run"]}, start=0), "files")
 
 
 def features(landing: DataFrame) -> DataFrame:
@@ -190,20 +186,20 @@ def cells(landing: DataFrame, files: DataFrame) -> DataFrame:
     """
     meta = files.select("file_path", "run", "file_name", "basetime", "validtime", "element", "measure",
                         "valid_date", "apply_ord", "issue_ord")
-    # One row per accepted file: broadcast when its count allows, so the
-    # feature arrays are never shuffled or shipped whole.
-    rows = landing.select("file_path", "features").join(small_side(meta), "file_path")
-    exploded = rows.select(*[c for c in meta.columns],
-                           F.posexplode("features").alias("feature_pos", "f"))
-    pos = F.col("feature_pos").cast("long")
-    return exploded.select(
-        "file_path", "run", "file_name", "basetime", "validtime", "element", "measure", "valid_date",
-        pos.alias("feature_pos"),
+    # Features become narrow rows before the join, so that whichever join the
+    # planner picks for the per-file table, no feature array is ever moved.
+    exploded = landing.select("file_path", F.posexplode("features").alias("feature_pos", "f"))
+    narrow = exploded.select(
+        "file_path", F.col("feature_pos").cast("long").alias("feature_pos"),
         F.get(F.col("f.geometry.coordinates"), 0).alias("lon"),
         F.get(F.col("f.geometry.coordinates"), 1).alias("lat"),
         # Accepted files hold only null or whole-number texts, so a numeric
         # cast is exact here and cheaper than the full text rule.
-        F.col("f.properties.value").try_cast("double").cast("int").alias("value"),
+        F.col("f.properties.value").try_cast("double").cast("int").alias("value"))
+    pos = F.col("feature_pos")
+    return narrow.join(meta, "file_path").select(
+        "file_path", "run", "file_name", "basetime", "validtime", "element", "measure", "valid_date",
+        "feature_pos", "lon", "lat", "value",
         F.concat("basetime", "validtime").alias("stamp"),
         (F.shiftleft(F.col("issue_ord"), POS_BITS) + pos).alias("win_key"),
         (F.shiftleft(F.col("apply_ord"), POS_BITS) + pos).alias("arrival_key"))

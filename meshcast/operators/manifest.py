@@ -42,11 +42,14 @@ def select_element_issues(manifest: DataFrame, elements=MEASURE_ELEMENTS) -> Dat
             .agg(F.min("fetched_at").alias("first_fetched_at"), F.count_distinct("fetched_at").alias("fetches")))
 
 
-def plan_fetches(issues: DataFrame, base_url: str) -> DataFrame:
-    """The download of each wanted issue: its source URL and landing file name.  Nothing is fetched."""
+def plan_fetches(issues: DataFrame, base_url: str, *more: str) -> DataFrame:
+    """The download of each wanted issue: its source URL and landing file name, and columns to keep.
+
+    Nothing is fetched.
+    """
     b, v, e = F.col("basetime"), F.col("validtime"), F.col("element")
     return issues.select("basetime", "validtime", "element", fetch_url(base_url, b, v, e).alias("url"),
-                         landing_name(b, v, e).alias("file_name"))
+                         landing_name(b, v, e).alias("file_name"), *more)
 
 
 def element_catalog(manifest: DataFrame) -> DataFrame:
@@ -114,9 +117,7 @@ def issue_completeness(manifest: DataFrame, files: DataFrame, elements=MEASURE_E
 
 def missing_fetches(issues: DataFrame, files: DataFrame, base_url: str) -> DataFrame:
     """Planned downloads whose name never arrived as a valid file of an accepted run."""
-    plan = plan_fetches(issues, base_url).join(issues.select("basetime", "validtime", "element",
-                                                             "first_fetched_at"),
-                                               ["basetime", "validtime", "element"])
+    plan = plan_fetches(issues, base_url, "first_fetched_at")
     arrived = files.select("file_name").distinct()
     return plan.join(arrived, "file_name", "left_anti").select(
         "basetime", "validtime", "element", "file_name", "url", "first_fetched_at")

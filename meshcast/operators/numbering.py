@@ -4,8 +4,8 @@ Ids that follow first arrival (dates, points, files) must be 1, 2, 3, ...
 in a given order.  A global ``row_number()`` would pull every row into one
 task, so large inputs are range-partitioned on the order instead: each
 partition numbers its rows locally and adds the row count of all partitions
-before it.  The tagged rows are checkpointed first so that positions never
-change when a lost partition is recomputed.
+before it.  The tagged rows are written first so that positions never change
+when a lost partition is recomputed.
 """
 
 from __future__ import annotations
@@ -13,42 +13,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meshcast.session import freeze
-
-# Inputs up to this many rows are numbered by one ordered window: the
-# bounded size is checked by a count, so one task stays cheap.
-SMALL_ROWS = 200_000
-
+from meshcast.session import stored
 
 def _cols(order) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
 def dense_number(df: DataFrame, order: list, id_col: str, start: int | Column = 1,
-                 small_rows: int = SMALL_ROWS, partitions: int | None = None,
-                 frozen: bool = False) -> DataFrame:
+                 partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = start, start+1, ... following ``order``, which must be a total order.
 
     ``start`` may be an int or a column of ``df`` (e.g. an offset per row).
-    The input is materialised first unless ``frozen`` says it already is, so
-    that counting and numbering read the same rows once.
     """
     order_cols = _cols(order)
-    if not frozen:
-        df = freeze(df)
     base = F.lit(start) if isinstance(start, int) else start
-    n_rows = df.count()
-    if n_rows <= small_rows:
-        w = Window.orderBy(*order_cols)
-        return df.withColumn(id_col, (base + F.row_number().over(w) - 1).cast("long"))
-    spark = df.sparkSession
-    n_parts = partitions or max(1, min(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                                       n_rows // (small_rows // 4) + 1))
+    n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n_parts, *order_cols).sortWithinPartitions(*order_cols)
     part = F.spark_partition_id().cast("long")
-    tagged = ranged.select("*", part.alias("_part"),
-                           (F.monotonically_increasing_id() - F.shiftleft(part, 33)).alias("_pos"))
-    tagged = freeze(tagged)
+    tagged = stored(ranged.select("*", part.alias("_part"),
+                                  (F.monotonically_increasing_id() - F.shiftleft(part, 33)).alias("_pos")), "numbered")
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: a bounded table, safe to broadcast and to order in one task.
@@ -65,7 +48,7 @@ def rank_within(df: DataFrame, groups: list[str], order: list, id_col: str) -> D
     group sizes, and the group's smallest number comes from a partial
     aggregate, so one hot group never lands whole in one task.
     """
-    numbered = freeze(dense_number(df, [*groups, *order], "_g"))
+    numbered = dense_number(df, [*groups, *order], "_g")
     first = numbered.groupBy(*groups).agg(F.min("_g").alias("_g0"))
     first = first.select(*[F.col(g).alias(f"_k{i}") for i, g in enumerate(groups)], "_g0")
     cond = [numbered[g].eqNullSafe(first[f"_k{i}"]) for i, g in enumerate(groups)]
@@ -73,20 +56,8 @@ def rank_within(df: DataFrame, groups: list[str], order: list, id_col: str) -> D
     return out.select(*[numbered[c] for c in df.columns], (F.col("_g") - F.col("_g0") + 1).alias(id_col))
 
 
-def dense_numbers(df: DataFrame, orders: dict, start: int = 0, small_rows: int = SMALL_ROWS,
-                  frozen: bool = False) -> DataFrame:
-    """Several dense numberings of the same rows, one per ``{id_col: order}``, each a total order.
-
-    Small inputs get all numbers from ordered windows in one pass.  Pass
-    ``frozen`` when ``df`` is cheap to recompute (e.g. a filter of a
-    materialised table).
-    """
-    if not frozen:
-        df = freeze(df)
-    if df.count() <= small_rows:
-        return df.select("*", *[(F.lit(start) + F.row_number().over(Window.orderBy(*_cols(order))) - 1)
-                               .cast("long").alias(name) for name, order in orders.items()])
+def dense_numbers(df: DataFrame, orders: dict, start: int = 0) -> DataFrame:
+    """Several dense numberings of the same rows, one per ``{id_col: order}``, each a total order."""
     for name, order in orders.items():
-        df = dense_number(df, order, name, start=start, small_rows=small_rows, frozen=frozen)
-        frozen = False
+        df = dense_number(df, order, name, start=start)
     return df

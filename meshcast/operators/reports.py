@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meshcast.functions.dates import epoch_seconds_utc, strict_date
@@ -65,7 +65,7 @@ def point_first_seen(files: DataFrame, cells: DataFrame) -> DataFrame:
                 .agg(F.min("arrival_key").alias("arrival_key")))
     per_pair = freeze(per_file.groupBy("lon", "lat").agg(F.min("arrival_key").alias("arrival_key"),
                                                           F.count(F.lit(1)).alias("n_files")))
-    numbered = dense_number(per_pair, ["arrival_key"], "point_id", frozen=True)
+    numbered = dense_number(per_pair, ["arrival_key"], "point_id")
     located = with_first_file(numbered.withColumn("_ord", F.shiftright("arrival_key", POS_BITS)), files, "_ord")
     return located.select("lon", "lat", F.col("point_id").cast("int").alias("point_id"),
                           F.col("first_run"), F.col("first_file").alias("first_file_name"), "n_files")
@@ -87,55 +87,68 @@ def rows_affected(files: DataFrame, dates: DataFrame, points: DataFrame) -> Data
                       F.col("n_features").cast("long").alias("facts_upserted"))
 
 
-def delivery_latency(scanned: DataFrame) -> DataFrame:
-    """Seconds from issue to landing per file, and which delivery of its name each file was."""
+def latencies(scanned: DataFrame) -> DataFrame:
+    """Seconds from issue to landing of every file whose basetime is a real time."""
     base = epoch_seconds_utc(F.col("basetime"))
-    timed = scanned.filter(F.col("basetime").isNotNull() & base.isNotNull()).select(
+    return scanned.filter(F.col("basetime").isNotNull() & base.isNotNull()).select(
         "file_path", "file_name", "element", "landed_at",
         F.floor((F.unix_micros("landed_at") - base * 1_000_000) / 1_000_000).cast("long").alias("latency_seconds"))
-    ranked = rank_within(timed, ["file_name"], ["landed_at", "file_path"], "delivery_no")
+
+
+def delivery_latency(scanned: DataFrame) -> DataFrame:
+    """Seconds from issue to landing per file, and which delivery of its name each file was."""
+    ranked = rank_within(latencies(scanned), ["file_name"], ["landed_at", "file_path"], "delivery_no")
     return ranked.select("file_path", "file_name", "element", "latency_seconds",
                          F.col("delivery_no").cast("int").alias("delivery_no"))
 
 
-def late_issue_files(files: DataFrame) -> DataFrame:
+def first_runs(files: DataFrame) -> DataFrame:
+    """The run that first delivered each issue: validtime, element, basetime, run."""
+    return files.groupBy("validtime", "element", "basetime").agg(F.min("run").alias("run"))
+
+
+def late_issue_files(files: DataFrame, delivered: DataFrame | None = None) -> DataFrame:
     """Accepted files applied after a file of a newer issue for the same validtime and element.
 
     Files apply run by run, and inside a run an older issue comes first, so
-    only earlier runs can hold a newer issue.  The running maximum is taken
-    over one row per (validtime, element, run), not over the files.
+    only earlier runs can hold a newer issue.  Re-deliveries of an issue
+    collapse to its first run, so a group holds the few issues that forecast
+    one day, however often each was delivered.  ``delivered`` names all
+    issues known so far when ``files`` is only a part.
     """
-    per_run = files.groupBy("validtime", "element", "run").agg(F.max("basetime").alias("run_max"))
-    earlier = (Window.partitionBy("validtime", "element").orderBy("run")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    prior = per_run.select("validtime", "element", "run", F.max("run_max").over(earlier).alias("newer_basetime"))
-    out = files.join(prior, ["validtime", "element", "run"])
+    first = first_runs(files if delivered is None else delivered)
+    issues = first.groupBy("validtime", "element").agg(F.collect_list(F.struct("run", "basetime")).alias("issues"))
+    earlier = F.filter("issues", lambda i: i["run"] < F.col("run"))
+    newest = F.array_max(F.transform(earlier, lambda i: i["basetime"]))
+    out = files.join(issues, ["validtime", "element"]).withColumn("newer_basetime", newest)
     return (out.filter(F.col("newer_basetime") > F.col("basetime"))
             .select("file_path", "file_name", "basetime", "newer_basetime"))
 
 
 def content_digest(features_col: str = "features"):
-    """A 96-bit fingerprint of a file's ordered features: geometry type, coordinates and value text of each.
+    """SHA-256 of a file's whole ordered feature list.
 
-    Two independent hashes of the whole ordered list, computed in the JVM
-    without building any text; a false match needs both to collide.
+    The list is hashed as JSON with null fields kept, so features without a
+    geometry or value count too.
     """
-    content = F.transform(F.coalesce(F.col(features_col), F.array()),
-                          lambda f: F.struct(f["geometry"]["type"].alias("t"),
-                                             f["geometry"]["coordinates"].alias("c"),
-                                             f["properties"]["value"].alias("v")))
-    return F.concat_ws(":", F.xxhash64(content).cast("string"), F.hash(content).cast("string"))
+    content = F.coalesce(F.to_json(features_col, {"ignoreNullFields": "false"}), F.lit("[]"))
+    return F.sha2(content, 256)
 
 
 def redelivery_report(landing: DataFrame, files: DataFrame) -> DataFrame:
-    """File names delivered in more than one accepted run, with how many distinct contents they had."""
-    digests = landing.select("file_path", content_digest().alias("digest"))
-    tagged = files.select("file_path", "file_name", "run").join(digests, "file_path")
-    out = (tagged.groupBy("file_name")
-           .agg(F.count(F.lit(1)).alias("deliveries"), F.count_distinct("digest").alias("distinct_contents"),
-                F.count_distinct("run").alias("_runs"),
-                F.min("run").alias("first_run"), F.max("run").alias("last_run")))
-    return out.filter(F.col("_runs") > 1).drop("_runs")
+    """File names delivered in more than one accepted run, with how many distinct contents they had.
+
+    The per-file table names the repeated files first; only their features are hashed.
+    """
+    repeated = (files.groupBy("file_name")
+                .agg(F.count(F.lit(1)).alias("deliveries"), F.min("run").alias("first_run"),
+                     F.max("run").alias("last_run")).filter("first_run < last_run"))
+    paths = files.select("file_path", "file_name").join(repeated.select("file_name"), "file_name", "left_semi")
+    # Hashed before the join: only digests move if the per-file table is too large to broadcast.
+    digests = landing.select("file_path", content_digest().alias("digest")).join(paths, "file_path")
+    contents = digests.groupBy("file_name").agg(F.count_distinct("digest").alias("distinct_contents"))
+    return repeated.join(contents, "file_name").select(
+        "file_name", "deliveries", "distinct_contents", "first_run", "last_run")
 
 
 def latest_issue_per_date(files: DataFrame) -> DataFrame:

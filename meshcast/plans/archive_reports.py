@@ -95,9 +95,9 @@ def snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_diff(spark: SparkSession, data_dir: str, copy_a: int | None = None,
                   copy_b: int | None = None) -> DataFrame:
     """Facts added, removed or changed between two copies (default: the two lowest file_ids)."""
-    dates, points, temperature = archive(spark, data_dir)
+    dates, _, temperature = archive(spark, data_dir)
     if copy_a is None or copy_b is None:
-        ids = [r[0] for r in aops.copy_ids(dates, points, temperature).orderBy("file_id").limit(2).collect()]
+        ids = [r[0] for r in aops.copy_ids(dates, temperature).orderBy("file_id").limit(2).collect()]
         copy_a = ids[0] if copy_a is None else copy_a
         copy_b = (ids[1] if len(ids) > 1 else ids[0]) if copy_b is None else copy_b
     return aops.snapshot_diff(dates, temperature, copy_a, copy_b)

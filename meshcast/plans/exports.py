@@ -28,7 +28,7 @@ def export_points_geojson(spark: SparkSession, data_dir: str, out_dir: str | Non
     points = read_table(spark, data_dir, "archive_points")
     write_feature_collections(points, out_dir, "file_id", ["point_id"])
     props = T.StructType([T.StructField("point_id", T.LongType())])
-    back = read_feature_collections(spark, out_dir, props)
+    back = read_feature_collections(spark, out_dir, props, T.StructField("file_id", T.LongType()))
     return back.select(F.col("file_id").cast("long"), "point_id", "lon", "lat")
 
 
@@ -81,5 +81,5 @@ def export_daily_geojson(spark: SparkSession, data_dir: str, out_dir: str | None
     write_feature_collections(state, out_dir, "valid_date", ["point_id", "min_temp", "max_temp"])
     props = T.StructType([T.StructField("point_id", T.IntegerType()), T.StructField("min_temp", T.IntegerType()),
                           T.StructField("max_temp", T.IntegerType())])
-    back = read_feature_collections(spark, out_dir, props)
+    back = read_feature_collections(spark, out_dir, props, T.StructField("valid_date", T.StringType()))
     return back.select(F.col("valid_date").cast("string"), "point_id", "lon", "lat", "min_temp", "max_temp")

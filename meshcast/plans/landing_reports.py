@@ -128,7 +128,7 @@ def approx_distinct_points_per_run(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile delivery delay per product."""
-    return reports.approx_latency_quantiles(reports.delivery_latency(lops.scan(landing_files(spark, data_dir))))
+    return reports.approx_latency_quantiles(reports.latencies(lops.scan(landing_files(spark, data_dir))))
 
 
 def latest_issue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ sd AS (SELECT date_id, valid_date FROM archive_dates WHERE file_id = (SELECT f F
 sp AS (SELECT point_id, lon, lat FROM archive_points WHERE file_id = (SELECT f FROM mx)),
 st AS (SELECT date_id, point_id, min_temp, max_temp FROM archive_temperature WHERE file_id = (SELECT f FROM mx)),
 fd AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY valid_date ORDER BY run, basetime, validtime, element) AS k FROM files) WHERE k = 1),
-nd AS (SELECT valid_date, (SELECT coalesce(max(date_id), 0) FROM sd) + row_number() OVER (ORDER BY run, basetime, validtime, element) AS date_id
+nd AS (SELECT valid_date, (SELECT coalesce(max(date_id), 0) FROM (SELECT date_id FROM sd UNION ALL SELECT date_id FROM st)) + row_number() OVER (ORDER BY run, basetime, validtime, element) AS date_id
        FROM fd WHERE valid_date NOT IN (SELECT valid_date FROM sd)),
 alld AS (SELECT date_id, valid_date FROM sd UNION ALL SELECT date_id, valid_date FROM nd),
 fp AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lon, lat ORDER BY run, basetime, validtime, element, pos) AS k FROM cells) WHERE k = 1),
-np AS (SELECT lon, lat, (SELECT coalesce(max(point_id), 0) FROM sp) + row_number() OVER (ORDER BY run, basetime, validtime, element, pos) AS point_id
+np AS (SELECT lon, lat, (SELECT coalesce(max(point_id), 0) FROM (SELECT point_id FROM sp UNION ALL SELECT point_id FROM st)) + row_number() OVER (ORDER BY run, basetime, validtime, element, pos) AS point_id
        FROM fp f WHERE NOT EXISTS (SELECT 1 FROM sp WHERE sp.lon = f.lon AND sp.lat = f.lat)),
 allp AS (SELECT point_id, lon, lat FROM sp UNION ALL SELECT point_id, lon, lat FROM np),
 ls AS (SELECT d.date_id, p.point_id, s.min_temp, s.max_temp, s.min_temp_stamp, s.max_temp_stamp

@@ -9,7 +9,7 @@ lake AS (SELECT d AS at_date, point_id, min_temp, max_temp
          FROM (SELECT *, row_number() OVER (PARTITION BY d, point_id ORDER BY file_id) AS k FROM typed) WHERE k = 1),
 merged_points AS (SELECT DISTINCT point_id, lon, lat FROM archive_points),
 fp AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY lon, lat ORDER BY run, basetime, validtime, element, pos) AS k FROM cells) WHERE k = 1),
-np AS (SELECT lon, lat, (SELECT coalesce(max(point_id), 0) FROM merged_points) + row_number() OVER (ORDER BY run, basetime, validtime, element, pos) AS point_id
+np AS (SELECT lon, lat, (SELECT coalesce(max(point_id), 0) FROM (SELECT point_id FROM merged_points UNION ALL SELECT point_id FROM lake)) + row_number() OVER (ORDER BY run, basetime, validtime, element, pos) AS point_id
        FROM fp f WHERE NOT EXISTS (SELECT 1 FROM merged_points m WHERE m.lon = f.lon AND m.lat = f.lat)),
 allp AS (SELECT point_id, lon, lat FROM merged_points UNION ALL SELECT point_id, lon, lat FROM np),
 b AS (SELECT CAST(strptime(s.valid_date, '%Y%m%d') AS DATE) AS at_date, p.point_id, s.min_temp, s.max_temp, s.min_temp_stamp, s.max_temp_stamp

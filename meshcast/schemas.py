@@ -20,6 +20,14 @@ GEOJSON_BODY = T.StructType([
     T.StructField("_corrupt_record", T.StringType()),
 ])
 
+# A file as it lies in the landing folder.
+RAW_FILES = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 # One row per landed file: what the landing readers produce.
 LANDING_FILES = T.StructType([
     T.StructField("file_path", T.StringType(), False),

@@ -58,6 +58,17 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(checkpoint_dir(spark), "meshcast", f"{label}-{uuid.uuid4().hex}")
 
 
+def stored(df, label: str):
+    """``df`` written once under the checkpoint folder and read back.
+
+    Unlike a checkpoint, the planner then knows the table's real size and can
+    choose between a broadcast and a sort-merge join by it.
+    """
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def freeze(df):
     """Materialise ``df`` to the checkpoint folder and cut its lineage.
 

@@ -18,7 +18,7 @@ def test_range_path_equals_row_number(spark):
     rng = random.Random(7)
     rows = [(rng.randrange(10 ** 9), rng.choice("abc")) for _ in range(5000)]
     df = spark.createDataFrame(sorted(set(rows)), "k long, g string")
-    got = dense_number(df, ["k", "g"], "id", start=10, small_rows=0, partitions=7)
+    got = dense_number(df, ["k", "g"], "id", start=10, partitions=7)
     want = df.withColumn("id", F.row_number().over(Window.orderBy("k", "g")) + 9)
     assert sorted(got.collect()) == sorted(want.select("k", "g", F.col("id").cast("long")).collect())
 

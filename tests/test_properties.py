@@ -24,7 +24,7 @@ def expected_value(text):
 
 texts = st.lists(st.one_of(
     st.none(),
-    st.text(alphabet="0123456789-.+ eNa", max_size=14),
+    st.text(alphabet="0123456789-.+ eNa\n", max_size=14),
     st.integers(min_value=-(2 ** 33), max_value=2 ** 33).map(str),
     st.integers(min_value=-(2 ** 33), max_value=2 ** 33).map(lambda n: f"{n}.{'0' * (abs(n) % 3 + 1)}"),
 ), min_size=1, max_size=60)
