@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meshcast.functions.dates import epoch_seconds_utc, strict_date
@@ -194,17 +194,28 @@ def forecast_revisions(issues: DataFrame) -> DataFrame:
                       "first_value", "last_value", "min_value", "max_value")
 
 
-def lead_time_change(issues: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Mean absolute distance from the final forecast, per measure and lead time in days."""
+def _mean_change(issues: DataFrame, revisions: DataFrame, *groups: Column) -> DataFrame:
+    """Mean absolute distance of issue values from the final forecast, per group and lead time in days."""
     final = revisions.select("valid_date", "lon", "lat", "measure", "last_value")
     pairs = (issues.join(final, ["valid_date", "lon", "lat", "measure"])
              .filter(F.col("value").isNotNull() & F.col("last_value").isNotNull()))
     lead = F.datediff(strict_date(F.col("valid_date")), strict_date(F.substring("basetime", 1, 8)))
-    return (pairs.groupBy("measure", lead.alias("lead_days"))
+    return (pairs.groupBy(*groups, "measure", lead.alias("lead_days"))
             .agg(F.count(F.lit(1)).alias("n_pairs"),
                  F.avg(F.abs(F.col("value") - F.col("last_value")).cast("double")).alias("mean_abs_change")))
 
 
+def lead_time_change(issues: DataFrame, revisions: DataFrame) -> DataFrame:
+    """How far forecasts still moved, per measure and lead time."""
+    return _mean_change(issues, revisions)
+
+
+def forecast_skill_by_tile(issues: DataFrame, revisions: DataFrame) -> DataFrame:
+    """How far forecasts still moved, per one-degree tile, measure and lead time."""
+    return _mean_change(issues, revisions, F.floor("lon").cast("int").alias("tile_lon"),
+                        F.floor("lat").cast("int").alias("tile_lat"))
+
+
 def approx_distinct_points_per_run(cells: DataFrame, exact_below: int = 1000, lg_k: int = 14) -> DataFrame:
     """Estimated distinct exact pairs per accepted run, exact for small runs.
 

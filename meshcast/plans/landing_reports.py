@@ -120,6 +120,14 @@ def lead_time_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.lead_time_change(issues, reports.forecast_revisions(issues))
 
 
+def forecast_skill_by_tile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute change to the final forecast per one-degree tile, measure and lead time: where forecasts settle late."""
+    landing = landing_files(spark, data_dir)
+    cells = lops.cells(landing, lops.accepted_files(landing))
+    issues = reports.issue_values(cells)
+    return reports.forecast_skill_by_tile(issues, reports.forecast_revisions(issues))
+
+
 def approx_distinct_points_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct coordinate pairs per accepted run."""
     landing = landing_files(spark, data_dir)
