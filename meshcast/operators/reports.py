@@ -138,13 +138,13 @@ def content_digest(features_col: str = "features"):
 def redelivery_report(landing: DataFrame, files: DataFrame) -> DataFrame:
     """File names delivered in more than one accepted run, with how many distinct contents they had.
 
-    The per-file table names the repeated files first; only their features are hashed.
+    Every landed file is hashed where it is read, so that digests and never
+    features move to the join with the repeated names.
     """
     repeated = (files.groupBy("file_name")
                 .agg(F.count(F.lit(1)).alias("deliveries"), F.min("run").alias("first_run"),
                      F.max("run").alias("last_run")).filter("first_run < last_run"))
     paths = files.select("file_path", "file_name").join(repeated.select("file_name"), "file_name", "left_semi")
-    # Hashed before the join: only digests move if the per-file table is too large to broadcast.
     digests = landing.select("file_path", content_digest().alias("digest")).join(paths, "file_path")
     contents = digests.groupBy("file_name").agg(F.count_distinct("digest").alias("distinct_contents"))
     return repeated.join(contents, "file_name").select(
