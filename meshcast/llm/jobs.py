@@ -100,5 +100,6 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages to allow by their urls, and the rule or words that decide."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    model = url_filter.trained(URL_RULES, url_filter.common_words(pages))
+    words = url_filter.common_words(read_table(spark, data_dir, "documents"))
+    model = url_filter.trained(URL_RULES, words)
     return pages.select("page_id", url_filter.judge(spark, F.col("url"), model).alias("j")).select("page_id", "j.*")

@@ -3,8 +3,10 @@
 Host names join words without spaces ("cheappillsonline").  A unigram model
 splits each label into its likeliest words (Viterbi); multinomial naive Bayes
 then weighs the words of host and path that it knows, and the url is blocked
-when the odds say so.  Word frequencies come from the urls themselves
-(``common_words``), the classifier from labelled names.
+when the odds say so.  Word frequencies come from running text
+(``common_words``), where words stand apart; counted in urls, a joined name
+would be a word of its own and never be split.  The classifier comes from
+labelled names.
 
 ``judge`` is a column function.  Null urls and texts without ``://`` have an
 empty host and path and are allowed unless a rule says otherwise.
@@ -22,13 +24,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
-VOCABULARY = 50_000
+from meshcast.session import stored
+
+REMEMBERED_LABELS = 50_000
+RAREST_WORD = 1e-7
 LONGEST_WORD = 24
 SMOOTHING = 0.5
 PRIOR_BLOCKED = 0.2
 
 URL = re.compile(r"://([^/?#]*)([^?#]*)", re.DOTALL)
 WORD = re.compile(r"[a-z]+")
+# A word of running text, not a part of an address, a file name or a hyphenated name.
+TEXT_WORD = r"""(?<![^\s"(])[a-z]++(?=[.,;:!?)"]*+(?:\s|$))"""
 
 # Names typical of unwanted and of ordinary sites, the classifier's default examples.
 BLOCKED_NAMES = """
@@ -72,7 +79,7 @@ class UrlJudge:
         words = bad | good
         share = lambda counts, w: (counts[w] + SMOOTHING) / (counts.total() + SMOOTHING * len(words))
         self.weights = {w: math.log(share(bad, w) / share(good, w)) for w in words}
-        least = max(1, self.total // 1000)  # else frequent fragments would split rare example words
+        least = max(1, self.total // 10_000)  # else frequent fragments would split rare example words
         for word in words:
             self.frequency[word] = max(self.frequency[word], least)
         self.total = self.frequency.total()
@@ -85,7 +92,7 @@ class UrlJudge:
     def segment(self, label: str) -> list[str]:
         """The likeliest words of a label of letters."""
         if label not in self.split_labels:
-            if len(self.split_labels) >= VOCABULARY:
+            if len(self.split_labels) >= REMEMBERED_LABELS:
                 self.split_labels.clear()
             best: list[tuple[float, int]] = [(0.0, 0)]
             for end in range(1, len(label) + 1):
@@ -125,12 +132,17 @@ class UrlJudge:
 LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 
-def common_words(urls: DataFrame, url: str = "url", size: int = VOCABULARY) -> Counter[str]:
-    """How many urls hold each of the ``size`` most frequent words that stand between separators."""
-    found = F.array_distinct(F.expr(f"regexp_extract_all(lower(`{url}`), '[a-z]+', 0)"))
-    counts = urls.select(F.explode(found).alias("word")).groupBy("word").count()
-    top = counts.filter(F.length("word") <= LONGEST_WORD).orderBy(F.desc("count"), "word").limit(size)
-    return Counter({r["word"]: r["count"] for r in top.collect()})
+def common_words(texts: DataFrame, text: str = "text", rarest: float = RAREST_WORD) -> Counter[str]:
+    """How often each word occurs in running text, for words that make up at least the share ``rarest`` of it.
+
+    The vocabulary grows with the texts until rarer words would not change a segmentation.
+    """
+    found = F.regexp_extract_all(F.lower(text), F.lit(TEXT_WORD), F.lit(0))
+    counts = stored(texts.select(F.explode(found).alias("word")).filter(F.length("word") <= LONGEST_WORD)
+                    .groupBy("word").count(), "word-counts")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    kept = counts.filter(F.col("count") >= rarest * total).toArrow()
+    return Counter(dict(zip(kept["word"].to_pylist(), kept["count"].to_pylist(), strict=True)))
 
 
 def trained(rules: dict[str, str], frequency: Counter[str], blocked: list[str] = BLOCKED_NAMES,

@@ -52,4 +52,20 @@ def test_column_on_odd_rows(spark, model):
     out = df.select("host", url_filter.judge(spark, F.col("url"), model).alias("j")).collect()
     assert [(r.host, r.j.host, r.j.rule) for r in out] == [(1, "", None), (2, "a.org", "org/fr/"), (2, "a.org", "org/fr/")]
     assert df.limit(0).select(url_filter.judge(spark, F.col("url"), model)).count() == 0
-    assert url_filter.common_words(df) == Counter({"http": 2, "a": 2, "org": 2, "fr": 2})
+
+
+def test_joined_hosts_are_split_however_often_they_occur(spark):
+    # Made-up texts; the joined host stands in every one of them, as in the urls that are judged.
+    text = 'Online shops (cheap) sell pills, see http://cheappillsonline.com/a or cheappillsonline.com: "the well-known".'
+    rows = [(1, text), (1, text), (2, None), (3, "")]
+    words = url_filter.common_words(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert words == Counter({w: 2 for w in ("online", "shops", "cheap", "sell", "pills", "see", "or", "the")})
+    judged = url_filter.trained({}, words).judge("http://cheappillsonline.com/")
+    assert judged[3:5] == ("block", "cheap pills online")
+
+
+def test_vocabulary_keeps_words_by_their_share(spark):
+    texts = spark.createDataFrame([("the " * 98 + "rare seldom",)] * 3, "text string")
+    assert url_filter.common_words(texts, rarest=0.02) == Counter({"the": 294})
+    assert url_filter.common_words(texts, rarest=0.01) == Counter({"the": 294, "rare": 3, "seldom": 3})
+    assert url_filter.common_words(texts.limit(0)) == Counter()
