@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
+from meshcast.llm.site_names import ALLOWED_NAMES, BLOCKED_NAMES
 from meshcast.session import stored
 
 REMEMBERED_LABELS = 50_000
@@ -37,22 +38,6 @@ WORD = re.compile(r"[a-z]+")
 # A word of running text, not a part of an address, a file name or a hyphenated name.
 TEXT_WORD = r"""(?<![^\s"(])[a-z]++(?=[.,;:!?)"]*+(?:\s|$))"""
 
-# Names typical of unwanted and of ordinary sites, the classifier's default examples.
-BLOCKED_NAMES = """
-    casino-win casino-bonus online-casino poker-cash free-bets sports-betting bet-now slots-jackpot lottery-prize
-    cheap-pills buy-viagra cialis-online pharmacy-discount diet-pills weight-loss-fast adult-x adult-video porn-tube
-    sex-cams xxx-free escort-girls hot-dating nude-pics spam-farm link-farm click-bait ads-track ad-server track-pixel
-    pop-ads banner-ads free-money fast-cash payday-loans crypto-giveaway warez-crack serial-keys torrent-free
-    replica-watches cheap-bags malware-download phishing-login fake-news-hoax
-""".split()
-ALLOWED_NAMES = """
-    news-daily city-news weather-report science-journal open-library public-library university-press school-books
-    history-museum art-gallery music-review film-review travel-guide recipe-book garden-blog health-service
-    medical-research law-review tech-blog developer-docs wiki-project free-software python-docs data-archive
-    government-office town-council sports-club football-results chess-club book-store photo-archive language-course
-    online-course map-service train-times local-history farm-museum community-forum help-desk video-lectures
-""".split()
-
 RESULT = (StructType().add("host", StringType()).add("path", StringType()).add("rule", StringType())
           .add("verdict", StringType()).add("words", StringType()).add("blocked", DoubleType()))
 

@@ -69,3 +69,22 @@ def test_vocabulary_keeps_words_by_their_share(spark):
     assert url_filter.common_words(texts, rarest=0.02) == Counter({"the": 294})
     assert url_filter.common_words(texts, rarest=0.01) == Counter({"the": 294, "rare": 3, "seldom": 3})
     assert url_filter.common_words(texts.limit(0)) == Counter()
+
+
+def test_strong_words_decide_alone_and_common_ones_do_not(model):
+    verdict = lambda host: model.judge(f"https://{host}.com/")[3]
+    assert {verdict(h) for h in ("porn", "viagra", "malware", "phishing", "casino")} == {"block"}
+    assert {verdict(h) for h in ("track", "fast", "cash", "free", "online", "download", "reviews", "delivery")} == {"allow"}
+
+
+def test_names_outside_the_examples_are_mostly_judged_right():
+    blocked, allowed = url_filter.BLOCKED_NAMES, url_filter.ALLOWED_NAMES
+    caught = passed = 0
+    for k in range(10):
+        rest = [[n for i, n in enumerate(names) if i % 10 != k] for names in (blocked, allowed)]
+        model = url_filter.trained({}, Counter(), *rest)
+        verdict = lambda name, model=model: model.judge(f"http://{name}.com/")[3]
+        caught += sum(verdict(n) == "block" for n in blocked[k::10])
+        passed += sum(verdict(n) == "allow" for n in allowed[k::10])
+    assert caught > 0.7 * len(blocked)
+    assert passed > 0.9 * len(allowed)
