@@ -4,7 +4,7 @@ Kinds and how a proposed span is confirmed:
 
 ``email``, ``ip``, ``phone``  shape alone (address parts up to 255, 10 to 15 digits)
 ``card``                      14 to 19 digits that pass the Luhn check
-``iban``                      country code and length, mod-97 remainder 1
+``iban``                      country code with that country's length, mod-97 remainder 1
 ``ssn``                       nine digits in 3-2-4 groups; no checksum exists, so a context word must stand nearby
 
 A confirmed checksum or shape scores ``CONFIRMED``, a bare shape ``SHAPE``; a
@@ -36,7 +36,18 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 ADDRESS = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
+IBAN_START = re.compile(r"\b([A-Z]{2})[0-9]{2}")
+# Characters of an IBAN by country, with the countries that use the format without being registered.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN_RESTS = {country: re.compile(r"(?: ?[A-Z0-9]){%d}\b" % (length - 4))
+              for length, countries in IBAN_COUNTRIES.items() for country in countries.split()}
 SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 NEARBY = {
     "iban": re.compile(r"iban|account|bank|konto|cuenta|compte", re.IGNORECASE),
@@ -97,14 +108,14 @@ def phones(text: str) -> Iterator[tuple[int, int]]:
 
 
 def accounts(text: str) -> Iterator[tuple[int, int, float]]:
-    """IBANs.  Words in capitals may follow one, so each shorter form at a space is tried too."""
-    for m in IBAN.finditer(text):
-        end = m.end()
-        while end - m.start() >= 15:
-            if mod97(text[m.start():end].replace(" ", "")):
-                yield m.start(), end, CONFIRMED
-                break
-            end = text.rfind(" ", m.start(), end)
+    """IBANs.  Words in capitals may stand around one, so only its country tells where it ends."""
+    taken = 0
+    for m in IBAN_START.finditer(text):
+        if m.start() >= taken and m[1] in IBAN_RESTS:
+            rest = IBAN_RESTS[m[1]].match(text, m.end())
+            if rest and mod97(text[m.start():rest.end()].replace(" ", "")):
+                taken = rest.end()
+                yield m.start(), taken, CONFIRMED
 
 
 def with_context(text: str, kind: str, start: int, end: int, score: float) -> float:

@@ -58,6 +58,18 @@ def test_checksums_and_context():
     assert kinds("her SSN is 123-45-6789") == ["ssn"]
 
 
+def test_accounts_among_other_capital_groups():
+    german, british, norwegian = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"
+    found = lambda text: [text[s:e] for kind, s, e, _ in pii.spans(text) if kind == "iban"]
+    assert found(f"{german} {british} {norwegian}") == [german, british, norwegian]
+    assert found(f"SW19 2AB {british} SW19 2AB") == [british]
+    assert found(f"DE89 {german} GB82 {british}") == [german, british]
+    assert found(german.replace(" ", "") + " " + british.replace(" ", "")) == [
+        german.replace(" ", ""), british.replace(" ", "")]
+    assert found(british + "1") == []
+    assert pii.redacted(f"{german} {british}", pii.spans(f"{german} {british}")).count("<iban>") == 2
+
+
 def test_columns_on_null_repeated_and_clashing_rows(spark):
     rows = [(1, "write to jo@ex.org or 10.0.0.1", 5), (1, "write to jo@ex.org or 10.0.0.1", 5), (2, None, None),
             (3, "", 1)]
