@@ -33,3 +33,17 @@ def test_documents_equal_a_plain_split(spark, workdir):
         assert r.document == len(rows)
         rows.append((r.start, r.n_tokens, r.closed))
     assert got == {name: plain(ids, 2) for name, ids in files.items()}
+
+
+def test_files_larger_than_a_row_are_read_in_parts(spark, workdir):
+    # Over 2 GiB, nearly all of it a hole that takes no disk space.
+    path, length = os.path.join(workdir, "large file"), (1 << 30) + 5_000_000
+    with open(path, "wb") as f:
+        for place in (7, 1 << 30, length - 2):
+            f.seek(2 * place)
+            f.write((2).to_bytes(2, "little"))
+        f.truncate(2 * length)
+    rows = token_counts.document_tokens(token_counts.blocks(spark, workdir, 2), 2, 2).collect()
+    assert sorted((r.document, r.start, r.n_tokens, r.closed) for r in rows) == [
+        (0, 0, 7, True), (1, 8, (1 << 30) - 8, True), (2, (1 << 30) + 1, length - (1 << 30) - 3, True),
+        (3, length - 1, 1, False)]
