@@ -1,8 +1,9 @@
 """The text operators applied to the stored tables, one function of (spark, data_dir) each.
 
 ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id,
-quality, toxic), ``pages`` (page_id, url, html) and ``conversations``
-(conv_id, turn, role, text) lie in ``data_dir`` as Parquet.
+quality, toxic), ``pages`` (page_id, url, html), ``embeddings`` (vec_id,
+embedding, label) and ``conversations`` (conv_id, turn, role, text) lie in
+``data_dir`` as Parquet.
 """
 
 from __future__ import annotations
@@ -10,13 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshcast.llm import byte_bpe, near_duplicates, packing, personal_data, quality_model, quality_rules, url_filter
+from meshcast.llm import (
+    byte_bpe, near_duplicates, packing, personal_data, quality_model, quality_rules, repeats, toxicity, url_filter,
+    vector_codes,
+)
 from meshcast.session import stored
 from meshcast.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 GOOD_SCORE = 0.7
+TOXIC_SCORE = 0.3
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
@@ -103,3 +108,40 @@ def filter_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     words = url_filter.common_words(read_table(spark, data_dir, "documents"))
     model = url_filter.trained(URL_RULES, words)
     return pages.select("page_id", url_filter.judge(spark, F.col("url"), model).alias("j")).select("page_id", "j.*")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, and whether it counts as toxic."""
+    documents = read_table(spark, data_dir, "documents")
+    examples = toxicity.train(documents, read_table(spark, data_dir, "labels").filter(~held_out()))
+    scored = documents.select("doc_id", held_out().alias("held_out"),
+                              toxicity.judge(spark, F.col("text"), examples)["score"].alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every usable embedding, the error of its label, and a digest of the codebooks."""
+    coded, books = vector_codes.compress(read_table(spark, data_dir, "embeddings"), "embedding", "vec_id")
+    coded = stored(coded, "codes")
+    by_label = stored(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    both = coded.join(by_label.withColumnRenamed("label", "of"), F.col("label").eqNullSafe(F.col("of")))
+    return both.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                       F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
+
+
+def collapse_repeats(documents: DataFrame) -> DataFrame:
+    """Periodic runs of words in every document: their number, the one with most periods, and digests.
+
+    The digests cover all runs and the text with each run cut down to its first period.
+    """
+    found = documents.select("doc_id", repeats.find("text").alias("f")).select("doc_id", "f.*")
+    # Two different ratios of such counts never round to the same double.
+    strongest = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("times"), (-r["start"]).alias("start"), (-r["period"]).alias("period"),
+        r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", strongest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.start")).alias("start"), "best.length",
+        (-F.col("best.period")).alias("period"),
+        F.floor(1000 * F.col("best.length") / -F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
