@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
@@ -36,6 +37,12 @@ CAPACITY = 4096
 KEPT_WORDS = 1 << 19
 
 
+# Words of printable ASCII and precomposed Latin letters need no normalising; the split is the tokenizer's own for them.
+LATIN = "a-zß-öø-ÿ"
+PLAIN = re.compile(f"[!-@[-~{LATIN}]+")
+PARTS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LATIN}]+|[0-9]|[^{LATIN}0-9]+")
+
+
 class WordTokens:
     """Token ids of whole texts by a tokenizer that never joins words across white space."""
 
@@ -44,11 +51,25 @@ class WordTokens:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.encode_special_tokens = True  # control strings in a text are ordinary text
+        self.model = self.tokenizer.model
+        # The model reads the characters that stand for a letter's bytes.
+        self.letters = {i: self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(i))[0][0] for i in range(0xDF, 0x100)}
         self.words = WordMemory(self._encode, KEPT_WORDS)
 
     def _encode(self, words: list[str]) -> list[bytes]:
-        coded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [array("i", c.ids).tobytes() for c in coded]
+        """Plain words go straight to the tokenizer's model, which takes a third of the time."""
+        codes = [self._plain(w) if PLAIN.fullmatch(w) else None for w in words]
+        others = [i for i, code in enumerate(codes) if code is None]
+        coded = self.tokenizer.encode_batch_fast([words[i] for i in others], add_special_tokens=False)
+        for i, c in zip(others, coded, strict=True):
+            codes[i] = array("i", c.ids).tobytes()
+        return codes
+
+    def _plain(self, word: str) -> bytes:
+        parts = PARTS.findall(word)
+        if not word.isascii():
+            parts = [p.translate(self.letters) for p in parts]
+        return array("i", [t.id for p in parts for t in self.model.tokenize(p)]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian 32-bit integers.
