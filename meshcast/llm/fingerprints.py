@@ -11,7 +11,8 @@ the value ``c * exp(-r * (t - b + 1))`` where ``t = floor(ln(w) / r + b)``.
 ``r * (1 - b)`` and ``r * b`` are independent exponentials, so the code draws
 those two; a word that occurs once (``t = 0``) then needs one logarithm.
 
-Null text counts as empty, and all texts without words are alike.  Rows with
+Null text counts as empty, and all texts without words are alike.  White space
+at the edges makes no difference.  Rows with
 equal keys count as one document that has each word as often as the row with
 most of it.
 """
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 SAMPLES = 48
 DIGITS = 4  # hexadecimal, per sample
+SPACES = " \t\n\v\f\r"
 
 
 def _uniform(bits: Column, half: int) -> Column:
@@ -47,7 +49,7 @@ def weighted_words(texts: DataFrame, keys: list[str], text: str) -> DataFrame:
     Sorting a text's word hashes puts equal words side by side, so that the
     places where a new word starts give the counts.
     """
-    words = F.split(F.trim(F.coalesce(F.col(text), F.lit(""))), r"\s+")
+    words = F.split(F.trim(F.coalesce(F.col(text), F.lit("")), F.lit(SPACES)), r"\s+")
     hashed = texts.select(*keys, F.sort_array(F.transform(words, lambda w: F.xxhash64(w))).alias("_words"))
     size = F.size("_words")
     new = F.filter(F.sequence(F.lit(0), size), lambda i: (i == 0) | (i == size) | (

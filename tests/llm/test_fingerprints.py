@@ -48,3 +48,17 @@ def test_equal_texts_agree_and_odd_rows_have_a_result(spark):
     got = {r.id: r.fingerprint for r in fp.fingerprints(df, ["id"]).collect()}
     assert got[1] == got[2] == got[None] and got[3] == got[4] and len(set(got.values())) == 3 and len(got) == 6
     assert fp.fingerprints(df.limit(0), ["id"]).count() == 0
+
+
+def test_white_space_at_the_edges_makes_no_difference(spark):
+    rows = [(1, "one two"), (2, "\none two\n"), (3, "\t one\ftwo \v"), (4, ""), (5, "\n"), (6, " \r\n ")]
+    got = {r.id: r.fingerprint for r in fp.fingerprints(
+        spark.createDataFrame(rows, "id long, text string"), ["id"]).collect()}
+    assert got[1] == got[2] == got[3] != got[4] and got[4] == got[5] == got[6]
+
+
+def test_very_long_texts(spark):
+    rows = [(1, "one two two " * 200_000), (2, "two one two"), (3, "x" * 3_000_000)]
+    got = {r.id: r.fingerprint for r in fp.fingerprints(
+        spark.createDataFrame(rows, "id long, text string"), ["id"]).collect()}
+    assert len(got) == len(set(got.values())) == 3
