@@ -100,8 +100,10 @@ def groups(rows: DataFrame, radius: int = RADIUS) -> DataFrame:
     """
     least = rows.groupBy("fingerprint").agg(F.min("id").alias("id"))
     labels = connected(links(least.select("fingerprint"), radius)).withColumnRenamed("node", "fingerprint")
-    linked = least.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
-    smallest = linked.groupBy("label").agg(F.min("id").alias("component_id"))
+    linked = stored(least.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint")),
+                    "labelled")
+    # Written first, so that a large group's rows can be split or the smaller side broadcast in the join.
+    smallest = stored(linked.groupBy("label").agg(F.min("id").alias("component_id")), "smallest")
     return linked.join(smallest, "label").select("fingerprint", "component_id")
 
 
