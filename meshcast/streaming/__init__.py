@@ -14,7 +14,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from meshcast import schemas
-from meshcast.sources.geojson import parse_landing
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
@@ -30,19 +29,6 @@ def stream_landing(spark: SparkSession, folder: str, name: str = "*.parquet", ma
     return stream_table(spark, folder, name, schemas.LANDING_FILES, max_files)
 
 
-def stream_landing_geojson(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Raw GeoJSON files under ``folder`` (any depth) as a stream of landing rows.
-
-    A run directory should be complete before the stream looks at it, since a
-    run is accepted or rejected by the files of one micro-batch.  Spark's
-    readers skip zero-byte files, so those never reach the stream.
-    """
-    reader = spark.readStream.schema(schemas.RAW_FILES).format("binaryFile").option("recursiveFileLookup", True)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return parse_landing(reader.load(folder))
-
-
 def stream_manifest(spark: SparkSession, folder: str, name: str = "*.parquet", max_files: int | None = None) -> DataFrame:
     """Manifest fetch rows (``schemas.TARGET_TIMES``) as a stream."""
     return stream_table(spark, folder, name, schemas.TARGET_TIMES, max_files)

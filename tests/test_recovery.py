@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from meshcast.operators import landing as lops, reports
 from meshcast.plans import archive_reports, consolidate, exports, ingest as job
 from meshcast.sources import lake, warehouse as wh
-from meshcast.streaming import jobs as streams, stream_landing_geojson
+from meshcast.sources.geojson import stream_landing_geojson
+from meshcast.streaming import jobs as streams
 
 
 def state(spark, root):
@@ -131,7 +132,7 @@ def test_raw_geojson_files_stream_into_the_tables(spark, workdir):
             # An error page rejects its run.
             land_raw(landing, "r2x", HAND_FILES[3][1], [], "<html>try later</html>")
         if i in (1, 3):
-            streams.ingest_stream(spark, stream_landing_geojson(spark, landing), root, checkpoint)
+            streams.ingest_stream(spark, stream_landing_geojson(spark, landing, 0), root, checkpoint)
     assert state(spark, root) == HAND_STATE
     refused = {r.run.rsplit("=", 1)[1] for r in wh.read(spark, root, "commits").filter("not accepted").collect()}
     assert refused == {"r2x"}
