@@ -194,8 +194,9 @@ def cells(landing: DataFrame, files: DataFrame) -> DataFrame:
         F.get(F.col("f.geometry.coordinates"), 0).alias("lon"),
         F.get(F.col("f.geometry.coordinates"), 1).alias("lat"),
         # Accepted files hold only null or whole-number texts, so a numeric
-        # cast is exact here and cheaper than the full text rule.
-        F.col("f.properties.value").try_cast("double").cast("int").alias("value"))
+        # cast is exact here and cheaper than the full text rule.  Texts of
+        # other files may come by before the join drops them.
+        F.col("f.properties.value").try_cast("double").try_cast("int").alias("value"))
     pos = F.col("feature_pos")
     return narrow.join(meta, "file_path").select(
         "file_path", "run", "file_name", "basetime", "validtime", "element", "measure", "valid_date",

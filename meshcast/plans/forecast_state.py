@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meshcast.operators import forecast, landing as lops
+from meshcast.operators import forecast, landing as lops, spells
 from meshcast.sources.tables import landing_files
 
 
@@ -25,3 +25,11 @@ def ingest_arrival_order_literal(spark: SparkSession, data_dir: str) -> DataFram
     landing = landing_files(spark, data_dir)
     files = lops.accepted_files(landing).withColumn("issue_ord", F.col("apply_ord"))
     return forecast.latest_state(lops.cells(landing, files))
+
+
+def frost_heat_spells(spark: SparkSession, data_dir: str, frost_below: int = spells.FROST_BELOW,
+                      heat_from: int = spells.HEAT_FROM) -> DataFrame:
+    """Per point, the stretches of consecutive days that stay freezing or very hot in the latest forecast."""
+    landing = landing_files(spark, data_dir)
+    state = forecast.route_measures(lops.cells(landing, lops.accepted_files(landing)))
+    return spells.frost_and_heat(state, frost_below, heat_from)
