@@ -126,13 +126,15 @@ def late_issue_files(files: DataFrame, delivered: DataFrame | None = None) -> Da
 
 
 def content_digest(features_col: str = "features"):
-    """SHA-256 of a file's whole ordered feature list.
+    """SHA-256 of a file's ordered features: geometry type, coordinates and value text of each.
 
-    The list is hashed as JSON with null fields kept, so features without a
-    geometry or value count too.
+    They are hashed as JSON with null fields kept, so features without a
+    geometry or value count too, and it makes no difference whether a value
+    or the whole object around it is null.
     """
-    content = F.coalesce(F.to_json(features_col, {"ignoreNullFields": "false"}), F.lit("[]"))
-    return F.sha2(content, 256)
+    parts = F.transform(F.coalesce(features_col, F.array()), lambda f: F.struct(
+        f["geometry"]["type"].alias("t"), f["geometry"]["coordinates"].alias("c"), f["properties"]["value"].alias("v")))
+    return F.sha2(F.to_json(parts, {"ignoreNullFields": "false"}), 256)
 
 
 def redelivery_report(landing: DataFrame, files: DataFrame) -> DataFrame:

@@ -86,6 +86,23 @@ def test_new_ids_never_match_orphan_facts(spark, workdir):
     assert (rows[1, 5].lon, rows[1, 5].min_temp) == (D[0], None)
 
 
+def test_nulls_at_any_depth_are_the_same_content(spark):
+    name = "20240909080000-20240910000000-max_temp_point.geojson"
+    geometry = {"type": "Point", "coordinates": list(A)}
+    same = [{"type": "Feature", "geometry": geometry, "properties": {"value": None}},
+            {"type": "Feature", "geometry": geometry, "properties": None}, {"geometry": geometry}]
+    nowhere = [{"geometry": None, "properties": {"value": "1"}},
+               {"geometry": {"type": None, "coordinates": None}, "properties": {"value": "1"}}]
+    rows = [landing_row(f"r{i}", name, [f]) for i, f in enumerate([*same, *nowhere])]
+    landing = landing_df(spark, rows)
+    digests = [r.d for r in landing.select(reports.content_digest().alias("d")).collect()]
+    assert digests[0] == digests[1] == digests[2] != digests[3] == digests[4]
+    files = landing.select("file_path", lops.file_name_of(F.col("file_path")).alias("file_name"),
+                           lops.run_of(F.col("file_path")).alias("run"))
+    report = reports.redelivery_report(landing, files).collect()
+    assert [(r.deliveries, r.distinct_contents) for r in report] == [(5, 2)]
+
+
 def test_features_without_content_make_a_new_content(spark):
     name = "20240909080000-20240910000000-max_temp_point.geojson"
     rows = [landing_row("r1", name, [feature(A, "31")]), landing_row("r2", name, [feature(A, "31"), feature(None, None)]),
