@@ -19,7 +19,7 @@ from meshcast.functions.names import (
 )
 from meshcast.functions.values import measure_value
 from meshcast.operators.numbering import dense_numbers
-from meshcast.session import freeze, stored
+from meshcast.session import freeze
 
 
 def _feature_list() -> Column:
@@ -39,6 +39,16 @@ def _bad_value(f: Column) -> Column:
     return v.isNotNull() & measure_value(v).isNull()
 
 
+# Two hashes of a file's path, taken once per file: features are grouped and
+# joined by them, not by a long text.
+FILE_KEY = ["_key_a", "_key_b"]
+
+
+def _with_file_key(files: DataFrame) -> DataFrame:
+    return files.select("*", F.xxhash64("file_path").alias(FILE_KEY[0]),
+                        F.xxhash64(F.lit(1), "file_path").alias(FILE_KEY[1]))
+
+
 def scan(landing: DataFrame) -> DataFrame:
     """One row per landed ``.geojson`` file with its run and the issue its name carries.
 
@@ -65,8 +75,8 @@ def _feature_flags(landing: DataFrame) -> DataFrame:
     aggregation leaves one row per file and task before the shuffle.
     """
     f = F.col("f")
-    exploded = landing.select("file_path", F.explode("features").alias("f"))
-    return (exploded.groupBy("file_path")
+    exploded = _with_file_key(landing).select(*FILE_KEY, F.explode("features").alias("f"))
+    return (exploded.groupBy(*FILE_KEY)
             .agg(F.count(F.lit(1)).alias("n_features"),
                  F.count_if(_bad_geometry(f)).alias("n_bad_geometry"),
                  F.count_if(_bad_value(f)).alias("n_bad_value")))
@@ -95,7 +105,7 @@ def file_checks(landing: DataFrame) -> DataFrame:
     # Feature counts come from the same pass as the feature rules, so the
     # feature arrays are read once; per-file columns above skip them.
     flags = _feature_flags(counted.select("file_path", "features"))
-    checked = (per_file.join(flags, "file_path", "left")
+    checked = (_with_file_key(per_file).join(flags, FILE_KEY, "left").drop(*FILE_KEY)
                .withColumn("n_features", F.coalesce("n_features", F.lit(0)).cast("long"))
                .withColumn("n_bad_geometry", F.coalesce("n_bad_geometry", F.lit(0)).cast("long"))
                .withColumn("n_bad_value", F.coalesce("n_bad_value", F.lit(0)).cast("long")))
@@ -152,9 +162,9 @@ def accepted_files(landing: DataFrame, runs: DataFrame | None = None) -> DataFra
 
 
 def number_files(files: DataFrame) -> DataFrame:
-    """Valid files of accepted runs with apply_ord and issue_ord (from 0), as a written table."""
-    return stored(dense_numbers(files, {"apply_ord": ["run", "basetime", "validtime", "element"],
-                                 "issue_ord": ["basetime", "validtime", "element", "run"]}, start=0), "files")
+    """Valid files of accepted runs with apply_ord and issue_ord (from 0); its rows come from a written table."""
+    return dense_numbers(files, {"apply_ord": ["run", "basetime", "validtime", "element"],
+                                 "issue_ord": ["basetime", "validtime", "element", "run"]}, start=0)
 
 
 def features(landing: DataFrame) -> DataFrame:
@@ -188,9 +198,9 @@ def cells(landing: DataFrame, files: DataFrame) -> DataFrame:
                         "valid_date", "apply_ord", "issue_ord")
     # Features become narrow rows before the join, so that whichever join the
     # planner picks for the per-file table, no feature array is ever moved.
-    exploded = landing.select("file_path", F.posexplode("features").alias("feature_pos", "f"))
+    exploded = _with_file_key(landing).select(*FILE_KEY, F.posexplode("features").alias("feature_pos", "f"))
     narrow = exploded.select(
-        "file_path", F.col("feature_pos").cast("long").alias("feature_pos"),
+        *FILE_KEY, F.col("feature_pos").cast("long").alias("feature_pos"),
         F.get(F.col("f.geometry.coordinates"), 0).alias("lon"),
         F.get(F.col("f.geometry.coordinates"), 1).alias("lat"),
         # Accepted files hold only null or whole-number texts, so a numeric
@@ -198,7 +208,7 @@ def cells(landing: DataFrame, files: DataFrame) -> DataFrame:
         # other files may come by before the join drops them.
         F.col("f.properties.value").try_cast("double").try_cast("int").alias("value"))
     pos = F.col("feature_pos")
-    return narrow.join(meta, "file_path").select(
+    return narrow.join(_with_file_key(meta), FILE_KEY).select(
         "file_path", "run", "file_name", "basetime", "validtime", "element", "measure", "valid_date",
         "feature_pos", "lon", "lat", "value",
         F.concat("basetime", "validtime").alias("stamp"),

@@ -10,11 +10,14 @@ when a lost partition is recomputed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import itertools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meshcast.session import stored
 
+
 def _cols(order) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
@@ -32,13 +35,11 @@ def dense_number(df: DataFrame, order: list, id_col: str, start: int | Column =
     part = F.spark_partition_id().cast("long")
     tagged = stored(ranged.select("*", part.alias("_part"),
                                   (F.monotonically_increasing_id() - F.shiftleft(part, 33)).alias("_pos")), "numbered")
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition: a bounded table, safe to broadcast and to order in one task.
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    out = tagged.join(F.broadcast(offsets), "_part")
-    return out.select(*[F.col(c) for c in df.columns],
-                      (base + F.col("_offset") + F.col("_pos")).cast("long").alias(id_col))
+    # One number per partition; as a literal, later uses of the ids need no join.
+    counts = {r["_part"]: r["count"] for r in tagged.groupBy("_part").count().collect()}
+    before = list(itertools.accumulate((counts.get(i, 0) for i in range(n_parts)), initial=0))
+    return tagged.select(*[F.col(c) for c in df.columns],
+                         (base + F.get(F.lit(before), F.col("_part").cast("int")) + F.col("_pos")).cast("long").alias(id_col))
 
 
 def rank_within(df: DataFrame, groups: list[str], order: list, id_col: str) -> DataFrame:
