@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meshcast.functions.dates import strict_date
 from meshcast.functions.geometry import point_wkt
-from meshcast.operators import archive as aops
+from meshcast.operators import archive as aops, copies
 from meshcast.sources.tables import archive, read_table
 
 
@@ -130,3 +130,14 @@ def cluster_near_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored coordinates grouped into chains of near-equal pairs, with one canonical pair each."""
     from meshcast.operators.proximity import clusters
     return clusters(read_table(spark, data_dir, "archive_points"))
+
+
+def changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which days each archived copy changed since the copy before it, and how many facts."""
+    return copies.changed_days(read_table(spark, data_dir, "archive_dates"),
+                               read_table(spark, data_dir, "archive_temperature"))
+
+
+def copy_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated keys that any two archived copies share, and those that only one of them holds."""
+    return copies.overlap(read_table(spark, data_dir, "archive_dates"), read_table(spark, data_dir, "archive_temperature"))

@@ -73,3 +73,17 @@ def test_key_profile(spark):
     exact = records.select("at_date", "point_id").distinct().count()
     assert row.n_rows == records.count()
     assert math.isclose(row.approx_keys, exact, rel_tol=0.02)
+
+
+def test_copy_overlap(spark):
+    dates, _, temperature = archive(spark, data_dir(SF))
+    keys, days = {}, {}
+    for r in temperature.join(dates, ["file_id", "date_id"]).select("file_id", "valid_date", "point_id").collect():
+        keys.setdefault(r.file_id, set()).add((r.valid_date, r.point_id))
+        days.setdefault(r.file_id, set()).add(r.valid_date)
+    got = {(r.file_a, r.file_b): r for r in archive_reports.copy_overlap(spark, data_dir(SF)).collect()}
+    assert set(got) == {(a, b) for a in days for b in days if a < b and days[a] & days[b]} and got
+    for (a, b), r in got.items():
+        allowed = 0.03 * len(keys[a] | keys[b])
+        for found, exact in ((r.only_a, keys[a] - keys[b]), (r.only_b, keys[b] - keys[a]), (r.shared, keys[a] & keys[b])):
+            assert abs(found - len(exact)) <= allowed
