@@ -82,6 +82,20 @@ def _feature_flags(landing: DataFrame) -> DataFrame:
                  F.count_if(_bad_value(f)).alias("n_bad_value")))
 
 
+def _name_ok(name: Column) -> Column:
+    return name.rlike(STRICT_NAME_PATTERN) & strict_date(F.substring(name, 16, 8)).isNotNull()
+
+
+def _body_ok() -> Column:
+    return F.coalesce(F.col("doc_type") == F.lit("FeatureCollection"), F.lit(False)) & F.col("unparsed_body").isNull()
+
+
+def breaks_a_rule() -> Column:
+    """Whether a landed file breaks any load rule, from its own row alone, so that it works on streams."""
+    broken = F.exists(_feature_list(), lambda f: _bad_geometry(f) | _bad_value(f))
+    return ~_name_ok(file_name_of(F.col("file_path"))) | ~_body_ok() | broken
+
+
 def file_checks(landing: DataFrame) -> DataFrame:
     """Per landed ``.geojson`` file: its name parts, feature count and the outcome of each load rule.
 
@@ -90,7 +104,6 @@ def file_checks(landing: DataFrame) -> DataFrame:
     n_bad_value, valid.
     """
     name = F.col("file_name")
-    validtime_date = strict_date(F.substring(name, 16, 8))
     counted = (landing
                .withColumn("file_name", file_name_of(F.col("file_path")))
                .filter(is_counted_name(F.col("file_name"))))
@@ -99,9 +112,7 @@ def file_checks(landing: DataFrame) -> DataFrame:
         name_part(name, 1).alias("basetime"), name_part(name, 2).alias("validtime"),
         name_part(name, 3).alias("element"), measure_of(name_part(name, 3)).alias("measure"),
         date_key(name_part(name, 2)).alias("valid_date"), "landed_at",
-        (name.rlike(STRICT_NAME_PATTERN) & validtime_date.isNotNull()).alias("name_ok"),
-        (F.coalesce(F.col("doc_type") == F.lit("FeatureCollection"), F.lit(False))
-         & F.col("unparsed_body").isNull()).alias("body_ok"))
+        _name_ok(name).alias("name_ok"), _body_ok().alias("body_ok"))
     # Feature counts come from the same pass as the feature rules, so the
     # feature arrays are read once; per-file columns above skip them.
     flags = _feature_flags(counted.select("file_path", "features"))

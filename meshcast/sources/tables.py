@@ -4,6 +4,7 @@
 ``landing_files``  landed GeoJSON files, parsed with a declared schema
 ``archive_dates``, ``archive_points``, ``archive_temperature``
                    archived copies of the star schema, tagged with file_id
+``observations``   temperatures that stations measured
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("target_times", "landing_files", "archive_dates", "archive_points", "archive_temperature")
+TABLES = ("target_times", "landing_files", "archive_dates", "archive_points", "archive_temperature", "observations")
 
 
 def table_path(data_dir: str, name: str) -> str:

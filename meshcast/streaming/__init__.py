@@ -4,7 +4,8 @@ Every job reads its source with ``readStream`` and handles each micro-batch
 with ``foreachBatch``.  There is no time window and no watermark: the state
 that matters (the star schema, emitted runs, seen issues or contents) lives
 in tables keyed by micro-batch, so a batch replayed after a restart
-rewrites its own rows and changes nothing else.
+rewrites its own rows and changes nothing else.  Delivery counts are kept in
+Spark's own streaming state instead.
 """
 
 from __future__ import annotations
@@ -34,9 +35,9 @@ def stream_manifest(spark: SparkSession, folder: str, name: str = "*.parquet", m
     return stream_table(spark, folder, name, schemas.TARGET_TIMES, max_files)
 
 
-def run_to_end(stream: DataFrame, handler, checkpoint: str):
+def run_to_end(stream: DataFrame, handler, checkpoint: str, mode: str = "append"):
     """Process everything available now in micro-batches, then stop (restartable from ``checkpoint``)."""
-    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    query = (stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return query
