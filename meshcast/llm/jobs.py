@@ -37,7 +37,9 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word statistics of every document and whether the quality rules keep it."""
-    judged = read_table(spark, data_dir, "documents").select("doc_id", quality_rules.assess("text").alias("rules"))
+    documents = read_table(spark, data_dir, "documents")
+    bands = quality_rules.learned_bands(documents)
+    judged = documents.select("doc_id", quality_rules.assess("text", bands).alias("rules"))
     return judged.select("doc_id", "rules.*")
 
 

@@ -54,6 +54,9 @@ def test_find_personal_data(spark, folder, texts):
 def test_rule_documents(spark, folder, texts):
     rows = jobs.rule_documents(spark, folder).collect()
     assert {r.doc_id: r.n_words for r in rows} == {i: len(t.encode().split()) for i, t in texts.items()}
+    for r in rows:
+        assert r.base_failed == (r.n_words < 50 or 2 * r.n_repeat_words > r.n_words)
+        assert not (r.kept and r.base_failed)
 
 
 def test_group_near_duplicates(spark, folder, texts):

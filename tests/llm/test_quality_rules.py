@@ -47,3 +47,35 @@ def test_repetitive_and_incompressible_texts_go_and_prose_stays(spark):
     kept = {r.name for r in df.collect() if r.rules.kept}
     assert kept == {"prose", "long prose"}
     assert df.limit(0).count() == 0
+
+
+def test_learned_bands_reject_junk_that_the_base_rules_keep(spark):
+    rng = random.Random(7)
+    # Made-up texts: most draw their words from single letters, the junk from few syllables.
+    varied = lambda n: " ".join("".join(rng.choices("aeinorstlcdm", k=rng.randint(2, 9))) for _ in range(n))
+    texts = [varied(rng.randint(250, 450)) for _ in range(1500)]
+    junk = [prose(rng, rng.randint(250, 400)) for _ in range(100)]
+    learn_from, fresh = texts[:1200] + junk[:50], texts[1200:]
+    copies = [texts[0]] * 3000  # exact copies must not narrow the limits
+    bands = rules.learned_bands(spark.createDataFrame([(t,) for t in learn_from + copies + [None, ""]], "text string"))
+    rows = [("prose", t) for t in fresh] + [("junk", t) for t in junk[50:]] + [("long", varied(50000))]
+    judged = spark.createDataFrame(rows, "name string, text string").select(
+        "name", rules.assess("text", bands).alias("new"), rules.assess("text").alias("general")).collect()
+    assert all(r.general.kept and not r.new.base_failed for r in judged)
+    assert all(r.new.kept == (r.name != "junk") for r in judged)
+
+
+def test_small_or_empty_corpora_keep_the_general_limits(spark):
+    rng = random.Random(8)
+    few = spark.createDataFrame([(prose(rng, 100),)] * 50 + [(None,)], "text string")
+    for texts in (few, few.limit(0)):
+        bands = rules.learned_bands(texts)
+        for n in (0, 100, 256, 300, 1024, 5000, 40000, 10**9):
+            for ratio in (1.0, 1.2, 1.5, 2.5, 2.8, 3.1, 3.4):
+                assert rules.in_band(n, ratio, bands) == rules.in_band(n, ratio)
+
+
+def test_a_class_full_of_near_copies_is_as_wide_as_its_neighbours():
+    usual = {k: (1.9, 2.0, 2.1) for k in range(40, 46)}
+    bands = rules.bands_of(usual | {43: (1.7, 1.7, 1.7)})
+    assert rules.in_band(int(2 ** (43.5 / 4)), 2.2, bands)
