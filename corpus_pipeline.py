@@ -22,8 +22,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_regular(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that break the quality rules."""
-    return docs.filter(quality_rules.assess("text")["kept"])
+    """Drops documents that break the quality rules or compress unlike the others of their length."""
+    return docs.filter(quality_rules.assess("text", quality_rules.learned_bands(docs))["kept"])
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
