@@ -72,8 +72,9 @@ def nearest(places: DataFrame, points: DataFrame) -> DataFrame:
     points = stored(_with_position(points.select("point_id", "lon", "lat").filter(on_globe())), "points")
     each_place = Window.partitionBy("lon", "lat")
     open_cubes = _with_position(places.filter(on_globe())).select(
-        "*", F.lit(0).cast("long").alias("cube"), F.lit(math.inf).alias("reach"))
-    parent = F.lit(0).cast("long")
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(42).cast("long"))).alias("cube"),  # all of level 0
+        F.lit(math.inf).alias("reach"))
+    parent = _cube(0)
     for level in LEVELS:
         outside = [F.greatest(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}"), F.lit(0.0)) for a in AXES]
         across = [F.greatest(F.col(f"high_{a}") - F.col(a), F.col(a) - F.col(f"low_{a}")) for a in AXES]
