@@ -72,21 +72,30 @@ def distance(a: str, b: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b)))
 
 
-def links(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """Pairs (src, dst) that connect exactly the fingerprints chained together by at most ``radius`` bits.
+def buckets(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """Each table's buckets of two or more fingerprints: (t, key, fingerprint, hub), a row per member.
 
-    ``fingerprints`` holds distinct values in the column ``fingerprint``.
+    The planner takes the entries for no larger than the fingerprints they
+    are made from and would broadcast them, so the join is told to merge.
     """
     keys = F.array(*(F.struct(F.lit(i).alias("t"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("key"))
                      for i, m in enumerate(masks(radius))))
     entries = fingerprints.select("fingerprint", F.explode(keys).alias("b")).select("b.*", "fingerprint")
     shared = entries.groupBy("t", "key").agg(F.min("fingerprint").alias("hub"), F.count("*").alias("n"))
-    members = stored(entries.join(shared.filter("n > 1").drop("n"), ["t", "key"]), "buckets")
+    return entries.join(shared.filter("n > 1").drop("n").hint("merge"), ["t", "key"])
+
+
+def links(fingerprints: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """Pairs (src, dst) that connect exactly the fingerprints chained together by at most ``radius`` bits.
+
+    ``fingerprints`` holds distinct values in the column ``fingerprint``.
+    """
+    members = stored(buckets(fingerprints, radius), "buckets")
     members = members.withColumn("near", distance("fingerprint", "hub") <= radius)
     to_hub = members.filter("near and fingerprint != hub").select(
         F.col("hub").alias("src"), F.col("fingerprint").alias("dst"))
     outside = members.filter("not near").select("t", "key", F.col("fingerprint").alias("other"))
-    close = members.join(outside, ["t", "key"]).filter(
+    close = members.join(outside.hint("merge"), ["t", "key"]).filter(
         (distance("fingerprint", "other") <= radius) & (F.col("near") | (F.col("fingerprint") < F.col("other"))))
     across = close.select(F.when(F.col("near"), F.col("hub")).otherwise(F.col("fingerprint")).alias("src"),
                           F.col("other").alias("dst"))

@@ -6,6 +6,7 @@ import itertools
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
 from meshcast.llm import near_duplicates as near
 
@@ -69,3 +70,9 @@ def test_null_empty_and_repeated_rows(spark):
     got = {r.fingerprint: r.component_id for r in near.groups(rows).collect()}
     assert got == {0: 3, signed(near.simhash("a b c d e")): None}
     assert near.groups(rows.limit(0)).count() == 0
+
+
+def test_bucket_entries_are_not_broadcast(spark, tmp_path, capsys):
+    spark.range(2000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(str(tmp_path / "prints"))
+    near.buckets(spark.read.parquet(str(tmp_path / "prints"))).explain()
+    assert "Broadcast" not in capsys.readouterr().out
