@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from meshcast import schemas
+from meshcast.sources.tables import in_small_batches
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema, max_files: int | None = None) -> DataFrame:
@@ -27,7 +28,8 @@ def stream_table(spark: SparkSession, folder: str, name: str, schema, max_files:
 
 def stream_landing(spark: SparkSession, folder: str, name: str = "*.parquet", max_files: int | None = None) -> DataFrame:
     """Landing rows (``schemas.LANDING_FILES``) as a stream."""
-    return stream_table(spark, folder, name, schemas.LANDING_FILES, max_files)
+    return in_small_batches(
+        spark, lambda reader: stream_table(reader, folder, name, schemas.LANDING_FILES, max_files))
 
 
 def stream_manifest(spark: SparkSession, folder: str, name: str = "*.parquet", max_files: int | None = None) -> DataFrame:
