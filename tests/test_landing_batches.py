@@ -17,6 +17,7 @@ BATCH = "spark.sql.parquet.columnarReaderBatchSize"
 JOBS = [
     landing_reports.approx_distinct_points_per_run,
     ingest.attach_date_id,
+    ingest.attach_point_id,
 ]
 
 
