@@ -8,7 +8,7 @@ import pytest
 
 from cases import A, hand_rows, landing_df
 from meshcast import schemas
-from meshcast.plans import ingest, landing_reports
+from meshcast.plans import consolidate, ingest, landing_reports
 from meshcast.sources import tables
 from meshcast.streaming import stream_landing
 
@@ -18,6 +18,7 @@ JOBS = [
     landing_reports.approx_distinct_points_per_run,
     ingest.attach_date_id,
     ingest.attach_point_id,
+    consolidate.consolidated_vs_landing,
 ]
 
 
