@@ -19,6 +19,7 @@ JOBS = [
     ingest.attach_date_id,
     ingest.attach_point_id,
     consolidate.consolidated_vs_landing,
+    landing_reports.daily_extremes,
 ]
 
 
