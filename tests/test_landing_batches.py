@@ -8,7 +8,7 @@ import pytest
 
 from cases import A, hand_rows, landing_df
 from meshcast import schemas
-from meshcast.plans import consolidate, ingest, landing_reports
+from meshcast.plans import consolidate, exports, ingest, landing_reports
 from meshcast.sources import tables
 from meshcast.streaming import stream_landing
 
@@ -20,6 +20,7 @@ JOBS = [
     ingest.attach_point_id,
     consolidate.consolidated_vs_landing,
     landing_reports.daily_extremes,
+    exports.export_daily_geojson,
 ]
 
 
