@@ -21,6 +21,7 @@ JOBS = [
     consolidate.consolidated_vs_landing,
     landing_reports.daily_extremes,
     exports.export_daily_geojson,
+    landing_reports.file_profile,
 ]
 
 
