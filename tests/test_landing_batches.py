@@ -8,7 +8,7 @@ import pytest
 
 from cases import A, hand_rows, landing_df
 from meshcast import schemas
-from meshcast.plans import consolidate, exports, ingest, landing_reports
+from meshcast.plans import consolidate, exports, forecast_history, ingest, landing_reports
 from meshcast.sources import tables
 from meshcast.streaming import stream_landing
 
@@ -22,6 +22,7 @@ JOBS = [
     landing_reports.daily_extremes,
     exports.export_daily_geojson,
     landing_reports.file_profile,
+    forecast_history.forecast_history,
 ]
 
 
