@@ -23,6 +23,7 @@ JOBS = [
     exports.export_daily_geojson,
     landing_reports.file_profile,
     forecast_history.forecast_history,
+    forecast_history.forecast_known_at,
 ]
 
 
