@@ -24,6 +24,7 @@ JOBS = [
     landing_reports.file_profile,
     forecast_history.forecast_history,
     forecast_history.forecast_known_at,
+    landing_reports.forecast_revisions,
 ]
 
 
