@@ -25,6 +25,7 @@ JOBS = [
     forecast_history.forecast_history,
     forecast_history.forecast_known_at,
     landing_reports.forecast_revisions,
+    landing_reports.forecast_skill_by_tile,
 ]
 
 
