@@ -8,7 +8,7 @@ import pytest
 
 from cases import A, hand_rows, landing_df
 from meshcast import schemas
-from meshcast.plans import consolidate, exports, forecast_history, ingest, landing_reports
+from meshcast.plans import consolidate, exports, forecast_history, forecast_state, ingest, landing_reports
 from meshcast.sources import tables
 from meshcast.streaming import stream_landing
 
@@ -26,6 +26,7 @@ JOBS = [
     forecast_history.forecast_known_at,
     landing_reports.forecast_revisions,
     landing_reports.forecast_skill_by_tile,
+    forecast_state.frost_heat_spells,
 ]
 
 
