@@ -28,6 +28,7 @@ JOBS = [
     landing_reports.forecast_skill_by_tile,
     forecast_state.frost_heat_spells,
     forecast_state.ingest_arrival_order_literal,
+    ingest.ingest_incremental,
 ]
 
 
