@@ -29,6 +29,7 @@ JOBS = [
     forecast_state.frost_heat_spells,
     forecast_state.ingest_arrival_order_literal,
     ingest.ingest_incremental,
+    ingest.ingest_landing,
 ]
 
 
