@@ -30,6 +30,7 @@ JOBS = [
     forecast_state.ingest_arrival_order_literal,
     ingest.ingest_incremental,
     ingest.ingest_landing,
+    landing_reports.late_issue_files,
 ]
 
 
