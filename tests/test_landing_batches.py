@@ -31,6 +31,7 @@ JOBS = [
     ingest.ingest_incremental,
     ingest.ingest_landing,
     landing_reports.late_issue_files,
+    landing_reports.latest_issue_coverage,
 ]
 
 
