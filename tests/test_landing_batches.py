@@ -32,6 +32,7 @@ JOBS = [
     ingest.ingest_landing,
     landing_reports.late_issue_files,
     landing_reports.latest_issue_coverage,
+    landing_reports.latest_issue_per_date,
 ]
 
 
