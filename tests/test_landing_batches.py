@@ -33,6 +33,7 @@ JOBS = [
     landing_reports.late_issue_files,
     landing_reports.latest_issue_coverage,
     landing_reports.latest_issue_per_date,
+    landing_reports.lead_time_change,
 ]
 
 
