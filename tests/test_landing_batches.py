@@ -34,6 +34,7 @@ JOBS = [
     landing_reports.latest_issue_coverage,
     landing_reports.latest_issue_per_date,
     landing_reports.lead_time_change,
+    landing_reports.min_above_max,
 ]
 
 
