@@ -8,7 +8,9 @@ import pytest
 
 from cases import A, hand_rows, landing_df
 from meshcast import schemas
-from meshcast.plans import consolidate, exports, forecast_history, forecast_state, ingest, landing_reports
+from meshcast.plans import (
+    consolidate, exports, forecast_history, forecast_state, ingest, landing_reports, manifest_reports,
+)
 from meshcast.sources import tables
 from meshcast.streaming import stream_landing
 
@@ -35,6 +37,7 @@ JOBS = [
     landing_reports.latest_issue_per_date,
     landing_reports.lead_time_change,
     landing_reports.min_above_max,
+    manifest_reports.missing_fetches,
 ]
 
 
