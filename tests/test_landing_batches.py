@@ -9,7 +9,7 @@ import pytest
 from cases import A, hand_rows, landing_df
 from meshcast import schemas
 from meshcast.plans import (
-    consolidate, exports, forecast_history, forecast_state, ingest, landing_reports, manifest_reports,
+    consolidate, exports, forecast_history, forecast_state, ingest, landing_reports, manifest_reports, stations,
 )
 from meshcast.sources import tables
 from meshcast.streaming import stream_landing
@@ -38,6 +38,7 @@ JOBS = [
     landing_reports.lead_time_change,
     landing_reports.min_above_max,
     manifest_reports.missing_fetches,
+    stations.nearest_stored_point,
 ]
 
 
