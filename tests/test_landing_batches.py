@@ -39,6 +39,7 @@ JOBS = [
     landing_reports.min_above_max,
     manifest_reports.missing_fetches,
     stations.nearest_stored_point,
+    landing_reports.parse_measure_values,
 ]
 
 
