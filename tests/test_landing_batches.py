@@ -40,6 +40,7 @@ JOBS = [
     manifest_reports.missing_fetches,
     stations.nearest_stored_point,
     landing_reports.parse_measure_values,
+    landing_reports.read_geojson_features,
 ]
 
 
