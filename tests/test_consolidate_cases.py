@@ -99,6 +99,28 @@ def test_copies_one_at_a_time_equal_full_merge(spark, workdir):
     assert sorted(lake.read_temperature(spark, full).collect()) == sorted(lake.read_temperature(spark, step).collect())
 
 
+def test_only_points_that_rival_new_ones_are_compared(spark, workdir, monkeypatch):
+    def add(file_id, *points):
+        p = spark.createDataFrame([(file_id, *row) for row in points], "file_id long, point_id long, lon double, lat double")
+        d = spark.createDataFrame([(file_id, 1, "20240910")], "file_id long, date_id long, valid_date string")
+        t = p.select("file_id", F.lit(1).cast("long").alias("date_id"), "point_id", F.lit(1).alias("min_temp"),
+                     F.lit(2).alias("max_temp"))
+        return job.add_copy(spark, workdir, d, p, t)
+
+    compared = []
+    find = aops.conflicting_points
+    monkeypatch.setattr(aops, "conflicting_points", lambda points: compared.append(points.count()) or find(points))
+    first = [(i, 130.0 + i, 40.0) for i in range(1, 21)]
+    assert add(0, *first) == {"added": 20}
+    assert add(1, *first, (21, 151.0, 40.0)) == {"added": 1}
+    assert add(2, *first) == {"added": 0}
+    assert compared == [20, 1]
+    for rival in ((5, 99.0, 40.0), (22, 135.0, 40.0)):  # a held id elsewhere, and a held place under a new id
+        with pytest.raises(job.PointConflict):
+            add(3, *first, rival)
+    assert lake.read_points(spark, workdir).count() == lake.read_temperature(spark, workdir).count() == 21
+
+
 def test_impossible_date_text_is_left_out_and_reported(spark, workdir):
     # A made-up copy row whose date text names no real day, and an orphan fact without a date.
     d, p, t = tables(spark)
