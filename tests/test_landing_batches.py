@@ -1,4 +1,4 @@
-"""Landed files hold many features each, so the jobs must decode few of them at once."""
+"""Landed files hold many features each, so the jobs must decode them one at a time."""
 
 from __future__ import annotations
 
@@ -76,7 +76,7 @@ def test_landed_files_are_decoded_in_small_batches(spark, landed, monkeypatch, j
     monkeypatch.setattr(tables, "read_table", noted)
     before = spark.conf.get(BATCH)
     job(spark, landed).collect()
-    assert sizes and max(sizes) <= 16
+    assert sizes and max(sizes) == 1
     assert spark.conf.get(BATCH) == before
 
 
