@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meshcast.llm import jobs, near_duplicates, personal_data, quality_model, quality_rules
-from meshcast.session import stored
+from meshcast.llm.words import stored_texts
 from meshcast.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the quality classifier scores as poor."""
     model = jobs.trained_quality(spark, data_dir)
-    return docs.filter(quality_model.score(spark, F.col("text"), model) >= jobs.GOOD_SCORE)
+    good = docs.filter(quality_model.score(spark, F.col("text"), model) >= jobs.GOOD_SCORE)
+    return stored_texts(good, "good")  # the next stage reads it twice
 
 
 def keep_regular(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replaces personal data in the texts by its kind."""
     clean = docs.withColumn("text", personal_data.redact("text"))
-    return clean.withColumn("n_chars", F.char_length("text").cast("long"))
+    return stored_texts(clean.withColumn("n_chars", F.char_length("text").cast("long")), "clean")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,8 +53,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the stored documents; each stage's result is written before the next one reads it."""
+    """All stages over the stored documents, one after the other."""
     docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
-    return STAGES[-1][1](spark, docs, data_dir)
+    for _, stage in STAGES:
+        docs = stage(spark, docs, data_dir)
+    return docs

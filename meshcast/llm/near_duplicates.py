@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from meshcast.llm.components import connected
+from meshcast.llm.words import stored_texts
 from meshcast.session import stored
 
 BITS = 64
@@ -118,7 +119,7 @@ def groups(rows: DataFrame, radius: int = RADIUS) -> DataFrame:
 
 def without_near_duplicates(documents: DataFrame, text: str = "text", radius: int = RADIUS) -> DataFrame:
     """The first row of each near-duplicate group, with all its columns."""
-    rows = stored(documents.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("document"),
-                                   fingerprint(text).alias("fingerprint")), "documents")
+    rows = stored_texts(documents.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("document"),
+                                         fingerprint(text).alias("fingerprint")), "documents")
     kept = groups(rows.select("id", "fingerprint"), radius).select(F.col("component_id").alias("id"))
     return rows.join(kept, "id", "left_semi").select("document.*")

@@ -30,8 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from meshcast.llm.words import WordMemory, slices
-from meshcast.session import stored
+from meshcast.llm.words import WordMemory, slices, stored_texts
 
 CAPACITY = 4096
 KEPT_WORDS = 1 << 19
@@ -195,8 +194,9 @@ def pack(rows: DataFrame, length: str = "length", capacity: int = CAPACITY) -> D
     spark = rows.sparkSession
     groups = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keep = [c for c in rows.columns if c not in ("sequence_id", "offset")]
-    placed = stored(rows.select(*(F.col(c).alias(f"c{i}") for i, c in enumerate(keep)), F.col(length).alias("length"),
-                                F.monotonically_increasing_id().alias("row")), "pieces")
+    placed = stored_texts(rows.select(
+        *(F.col(c).alias(f"c{i}") for i, c in enumerate(keep)), F.col(length).alias("length"),
+        F.monotonically_increasing_id().alias("row")), "pieces")
     placed = placed.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(groups)))
     sizes = placed.groupBy("length", "part").count()
     counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("count").alias("n")).collect()}

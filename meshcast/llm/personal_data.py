@@ -26,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
 
+from meshcast.llm.words import slices
+
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "ssn")
 CONFIRMED, SHAPE, CONTEXT, THRESHOLD, NEAR = 0.8, 0.3, 0.4, 0.6, 60
@@ -155,7 +157,8 @@ def find(texts: pa.Array) -> pa.Array:
 
 
 @F.arrow_udf(StringType())
-def redact(texts: pa.Array) -> pa.Array:
+def redact(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Each text with its personal data replaced by ``<kind>``."""
-    plain = (t.as_py() for t in texts)
-    return pa.array([None if t is None else redacted(t, spans(t)) for t in plain], pa.string())
+    for texts in slices(batches):
+        plain = (t.as_py() for t in texts)
+        yield pa.array([None if t is None else redacted(t, spans(t)) for t in plain], pa.string())

@@ -1,10 +1,14 @@
-"""Helpers of the tokenizers: bounded memory for encoded words and for batches of texts."""
+"""Helpers of the text operators: bounded memory for encoded words and for batches of texts."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from meshcast.session import scratch_dir, similar_session
 
 LONGEST = 40
 SLICE_ROWS = 500
@@ -17,6 +21,25 @@ def slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             yield batch.slice(start, SLICE_ROWS)
 
 
+def stored_texts(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once and read back, as by ``session.stored``, with few texts at a time in Python functions.
+
+    Spark hands them 10,000 rows at once by default.  With whole documents such a
+    batch takes tens of megabytes, several times over, in the executor and in its
+    Python worker.  The batch size is a setting of the session that writes, so a
+    second session does that, and the settings of the caller's stay as they are.
+    """
+    spark = df.sparkSession
+    writer = similar_session(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": SLICE_ROWS})
+    path, view = scratch_dir(spark, label), f"texts_{uuid.uuid4().hex}"
+    df.createGlobalTempView(view)
+    try:
+        writer.table(f"global_temp.{view}").write.parquet(path)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 class WordMemory:
     """Looks words up and encodes the unknown ones.
 
